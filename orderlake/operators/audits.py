@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import days_between, utc_wall_time
-from ..schemas import CUSTOMER_EVENT, EVENT_SPECS, ORDER_EVENT, PRODUCT_EVENT
+from ..schemas import CUSTOMER_EVENT, EVENT_SPECS, ORDER_EVENT
 from .dedup import first_by_arrival
 from .events import rejected_events, valid_events
 from .loads import CUSTOMER_ATTRS, orphan_orders
@@ -44,14 +44,14 @@ def duplicate_audit(envelope: DataFrame) -> DataFrame:
                  F.count_if(F.col("key").isNotNull() & (F.col("_values") > 1)).alias("conflicting_keys")))
 
 
-def rejects(envelope: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def rejects(staged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every refused customer, product or order message with its first failing reason.
 
     Validation failures come first; valid orders whose customer or product is unknown (to the
     warehouse and to the same input) follow as unknown_customer / unknown_product.
     """
-    refused = [rejected_events(envelope, spec) for spec in (CUSTOMER_EVENT, PRODUCT_EVENT, ORDER_EVENT)]
-    orphans = orphan_orders(envelope, customers, products).select(
+    refused = [rejected_events(staged)]
+    orphans = orphan_orders(staged, customers, products).select(
         "topic", "partition", "offset", "key", "value", F.col("orphan_reason").alias("reason"))
     return reduce(DataFrame.unionByName, refused + [orphans]).select(*REJECT_COLUMNS)
 
@@ -62,22 +62,22 @@ def reject_counts(reject_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys"))
 
 
-def first_valid_orders(envelope: DataFrame) -> DataFrame:
+def first_valid_orders(staged: DataFrame) -> DataFrame:
     """Each order UUID's first valid message by arrival, with its publish time."""
-    orders = valid_events(envelope, ORDER_EVENT).select(
+    orders = valid_events(staged, ORDER_EVENT).select(
         "partition", "offset", "order_uuid", "ordered_at", "final_amount", "timestamp")
     return first_by_arrival(orders.where(F.col("order_uuid").isNotNull()), "order_uuid")
 
 
-def order_lateness(envelope: DataFrame) -> DataFrame:
+def order_lateness(staged: DataFrame) -> DataFrame:
     """First valid message per order with an order time, and its lag behind publishing in days."""
-    firsts = first_valid_orders(envelope).where(F.col("ordered_at").isNotNull())
+    firsts = first_valid_orders(staged).where(F.col("ordered_at").isNotNull())
     return firsts.withColumn("lag_days", days_between(utc_wall_time(F.col("timestamp")), F.col("ordered_at")))
 
 
-def lateness_profile(envelope: DataFrame) -> DataFrame:
+def lateness_profile(staged: DataFrame) -> DataFrame:
     """Per publish month: orders, mean and max lag, orders over 30 days late and orders ahead."""
-    lagged = order_lateness(envelope)
+    lagged = order_lateness(staged)
     month = F.trunc(F.to_date(utc_wall_time(F.col("timestamp"))), "month")
     return (lagged.groupBy(month.alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.avg("lag_days").alias("avg_lag_days"),
@@ -86,17 +86,17 @@ def lateness_profile(envelope: DataFrame) -> DataFrame:
                  F.count_if(F.col("lag_days") < 0).alias("ahead")))
 
 
-def late_orders(envelope: DataFrame) -> DataFrame:
+def late_orders(staged: DataFrame) -> DataFrame:
     """Orders whose first valid message came over 30 days after the order time, or before it."""
-    lagged = order_lateness(envelope)
+    lagged = order_lateness(staged)
     kind = F.when(F.col("lag_days") > 30, "late").when(F.col("lag_days") < 0, "ahead")
     return (lagged.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("order_uuid", "ordered_at", F.col("timestamp").alias("published_at"), "lag_days", "kind"))
 
 
-def attribute_conflicts(envelope: DataFrame) -> DataFrame:
+def attribute_conflicts(staged: DataFrame) -> DataFrame:
     """Customers whose valid events disagree on profile attributes, with first and last tier."""
-    events = valid_events(envelope, CUSTOMER_EVENT).select("partition", "offset", "customer_uuid", *CUSTOMER_ATTRS)
+    events = valid_events(staged, CUSTOMER_EVENT).select("partition", "offset", "customer_uuid", *CUSTOMER_ATTRS)
     order = F.struct("partition", "offset")
     variants = (events.groupBy("customer_uuid", *CUSTOMER_ATTRS)
                 .agg(F.count(F.lit(1)).alias("_n"),

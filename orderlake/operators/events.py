@@ -12,10 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import round_cents
-from ..functions.timestamps import well_formed, zoneless
+from ..functions.timestamps import ISO_TIMESTAMP, ZONE_SUFFIX
+from ..session import materialize
 from ..sources.topics import spread
-from ..schemas import (BOOL, EVENT_SPECS, IGNORED, INT, INT_DIGITS, MONEY, PERCENT, PERCENT_TYPE,
+from ..schemas import (BOOL, EVENT_SPECS, IGNORED, INT, INT_DIGITS, MONEY, MONEY_TYPE, PERCENT, PERCENT_TYPE,
                        TEXT, TIMESTAMP, TOPIC_TARGETS, TOPICS, EventSpec)
 
 # Rejection reasons, in the order they are tested; a message gets the first that applies.
@@ -34,97 +34,107 @@ _WIDE_DECIMAL = "decimal(38,18)"
 ENVELOPE_KEYS = ["topic", "partition", "offset"]
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_UTF8 = "coalesce(is_valid_utf8(cast(value AS string)), false)"
+_KEYS = f"CASE WHEN {_UTF8} THEN json_object_keys(cast(value AS string)) END"
+_INTS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+_ISO = _sql_text(ISO_TIMESTAMP)
+_ZONE = _sql_text(ZONE_SUFFIX)
+
+
 def decode(envelope: DataFrame) -> DataFrame:
     """Add ``_doc`` (the payload as VARIANT), ``_keys`` (top-level keys) and ``parsed``.
 
     ``parsed`` is true when the value is valid UTF-8 holding exactly one JSON object.
     """
-    text = F.col("value").cast("string")
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    keys = F.when(utf8, F.json_object_keys(text))
-    doc = F.when(utf8 & keys.isNotNull(), F.try_parse_json(text))
-    return (envelope.withColumns({"_keys": keys, "_doc": doc})
-            .withColumn("parsed", F.col("_doc").isNotNull()))
+    keyed = envelope.selectExpr("*", f"{_KEYS} AS _keys")
+    return (keyed.selectExpr("*", "CASE WHEN _keys IS NOT NULL THEN try_parse_json(cast(value AS string)) END AS _doc")
+            .selectExpr("*", "_doc IS NOT NULL AS parsed"))
 
 
 def _json_type(name: str) -> Column:
     """JSON type of a top-level field: 'STRING', 'BIGINT', 'DECIMAL(p,s)', 'DOUBLE', 'BOOLEAN',
     'VOID' for an explicit null, null when the key is absent."""
-    return F.schema_of_variant(F.try_variant_get("_doc", f"$.{name}", "variant"))
-
-
-def _is_number(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    return F.schema_of_variant(_raw(name, "variant"))
 
 
 def _raw(name: str, target: str) -> Column:
     return F.try_variant_get("_doc", f"$.{name}", target)
 
 
-def _fields_as_variants(spec: EventSpec) -> Column:
-    """All loaded fields of the payload in one object-to-struct cast, each still a VARIANT."""
-    names = [f.name for f in spec.fields if f.kind != IGNORED]
-    return F.try_variant_get("_doc", "$", "struct<" + ",".join(f"{n}:variant" for n in names) + ">")
-
-
-def _get(name: str, target: str) -> Column:
-    return F.try_variant_get(F.col(f"_f.{name}"), "$", target)
-
+def _number(t: str) -> str:
+    return f"({t} IN {_INTS} OR startswith({t}, 'DECIMAL') OR {t} IN ('DOUBLE', 'FLOAT'))"
+
+
+def _typed_raw(f) -> str:
+    """SQL for the field's value in its loaded type, read only when its JSON type allows it."""
+    t, v = f"_t_{f.name}", f"_f.{f.name}"
+    if f.kind in (TEXT, TIMESTAMP):
+        return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
+    if f.kind == INT:
+        return f"CASE WHEN {t} IN {_INTS} THEN try_variant_get({v}, '$', 'int') END"
+    if f.kind == BOOL:
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') END"
+    numeric_text = f"({t} = 'STRING' AND try_cast(try_variant_get({v}, '$', 'string') AS double) IS NOT NULL)"
+    return f"CASE WHEN {_number(t)} OR {numeric_text} THEN try_variant_get({v}, '$', '{_WIDE_DECIMAL}') END"
+
+
+def _well_formed(v: str) -> str:
+    return f"({v} RLIKE {_ISO} AND try_cast(regexp_replace({v}, {_ZONE}, '') AS timestamp_ntz) IS NOT NULL)"
+
+
+def _field_tests(f) -> dict[str, str]:
+    """SQL failure flags of a field, over ``_t_<field>`` (JSON type) and ``_v_<field>`` (value)."""
+    t, v = f"_t_{f.name}", f"_v_{f.name}"
+    present = f"({t} IS NOT NULL AND {t} != 'VOID')"
+    tests = {}
+    if f.kind in (TEXT, TIMESTAMP):
+        tests[BAD_TYPE] = f"{present} AND {t} != 'STRING'"
+    elif f.kind == INT:
+        tests[BAD_TYPE] = f"{present} AND {v} IS NULL"
+    elif f.kind == BOOL:
+        tests[BAD_TYPE] = f"{present} AND {t} != 'BOOLEAN'"
+    else:
+        # A number, or text holding a number; a number too large to read is an overflow.
+        limit = 10 ** INT_DIGITS[f.kind]
+        tests[BAD_TYPE] = f"{present} AND NOT {_number(t)} AND {v} IS NULL"
+        tests[OVERFLOW] = f"{present} AND (({_number(t)} AND {v} IS NULL) OR abs(round({v}, 2)) >= {limit})"
+    if f.kind == TEXT and f.max_len:
+        tests[TOO_LONG] = f"char_length({v}) > {f.max_len}"
+    if f.kind == TIMESTAMP:
+        tests[BAD_TIMESTAMP] = f"{v} IS NOT NULL AND NOT {_well_formed(v)}"
+    return tests
+
+
+def _loaded_value(f) -> str:
+    v = f"_v_{f.name}"
+    if f.kind == MONEY:
+        return f"try_cast(round({v}, 2) AS {MONEY_TYPE.simpleString()})"
+    if f.kind == PERCENT:
+        return f"try_cast(round({v}, 2) AS {PERCENT_TYPE.simpleString()})"
+    if f.kind == TIMESTAMP:
+        return f"CASE WHEN {v} RLIKE {_ISO} THEN try_cast(regexp_replace({v}, {_ZONE}, '') AS timestamp_ntz) END"
+    return v
+
+
+def _any(conds: list[str]) -> str:
+    if not conds:
+        return "false"
+    return " OR ".join(f"coalesce({c}, false)" for c in conds)
 
-def _field_checks(spec: EventSpec) -> tuple[dict[str, Column], list[Column], list[Column], list[Column], list[Column]]:
-    """Typed values and per-field failure tests of an event spec.
 
-    Expects ``_f`` (the payload's fields as variants) and ``_t_<field>`` (their JSON types).
-    """
-    typed: dict[str, Column] = {}
-    bad_type, too_long, overflow, bad_ts = [], [], [], []
-    for f in spec.fields:
-        if f.kind == IGNORED:
-            continue
-        t = F.col(f"_t_{f.name}")
-        present = t.isNotNull() & (t != "VOID")
-        if f.kind == TEXT:
-            value = F.when(t == "STRING", _get(f.name, "string"))
-            bad_type.append(present & (t != "STRING"))
-            if f.max_len:
-                too_long.append(F.char_length(value) > f.max_len)
-            typed[f.name] = value
-        elif f.kind == INT:
-            value = F.when(t.isin(*_INTEGER_TYPES), _get(f.name, "int"))
-            bad_type.append(present & value.isNull())
-            typed[f.name] = value
-        elif f.kind in (MONEY, PERCENT):
-            numeric_text = (t == "STRING") & _get(f.name, "string").try_cast("double").isNotNull()
-            ok = _is_number(t) | numeric_text
-            bad_type.append(present & ~ok)
-            wide = F.when(ok, _get(f.name, _WIDE_DECIMAL))
-            cents = F.round(wide, 2)
-            limit = F.lit(10 ** INT_DIGITS[f.kind]).cast("decimal(38,0)")
-            overflow.append(present & ok & (wide.isNull() | (F.abs(cents) >= limit)))
-            target = round_cents(wide) if f.kind == MONEY else cents.cast(PERCENT_TYPE)
-            typed[f.name] = F.when(F.abs(cents) < limit, target)
-        elif f.kind == BOOL:
-            value = F.when(t == "BOOLEAN", _get(f.name, "boolean"))
-            bad_type.append(present & (t != "BOOLEAN"))
-            typed[f.name] = value
-        elif f.kind == TIMESTAMP:
-            text = F.when(t == "STRING", _get(f.name, "string"))
-            bad_type.append(present & (t != "STRING"))
-            bad_ts.append(text.isNotNull() & ~well_formed(text))
-            typed[f.name] = zoneless(text)
-    return typed, bad_type, too_long, overflow, bad_ts
-
-
-def _any(conds: list[Column]) -> Column:
-    if not conds:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
+def _missing_sql(spec: EventSpec) -> str:
+    required = ", ".join(_sql_text(k) for k in spec.required)
+    return f"CASE WHEN parsed THEN sort_array(array_except(array({required}), _keys)) END"
 
 
 def missing_keys(spec: EventSpec) -> Column:
     """Ascending array of required keys absent from the payload; null when not parsed."""
-    required = F.array(*[F.lit(k) for k in spec.required])
-    return F.when(F.col("parsed"), F.sort_array(F.array_except(required, F.col("_keys"))))
+    return F.expr(_missing_sql(spec))
 
 
 def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
@@ -133,41 +143,66 @@ def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
     Returns the envelope columns plus ``valid``, ``reason`` (the first failing test, null when
     valid) and every loaded field typed as the warehouse stores it: text as sent, whole numbers
     as int, money rounded half-up to cents, timestamps zoneless with any zone suffix dropped.
+
+    The work is staged (JSON types, then typed values, then tests, then the reason) so that each
+    value is extracted once and every generated projection stays small enough to compile. The
+    expressions are written as SQL text, which keeps building the plan cheap.
     """
-    loaded = [f.name for f in spec.fields if f.kind != IGNORED]
-    decoded = (decode(spread(envelope)).withColumn("_f", _fields_as_variants(spec))
-               .withColumns({f"_t_{n}": F.schema_of_variant(F.col(f"_f.{n}")) for n in loaded}))
-    typed, bad_type, too_long, overflow, bad_ts = _field_checks(spec)
-    missing = missing_keys(spec)
-    reason = (F.when(~F.col("parsed"), F.lit(MALFORMED))
-              .when(F.size(missing) > 0, F.lit(MISSING_FIELD))
-              .when(F.col(f"_t_{spec.uuid_field}") == "VOID", F.lit(NULL_KEY))
-              .when(_any(bad_type), F.lit(BAD_TYPE))
-              .when(_any(too_long), F.lit(TOO_LONG))
-              .when(_any(overflow), F.lit(OVERFLOW))
-              .when(_any(bad_ts), F.lit(BAD_TIMESTAMP)))
-    out = decoded.select(*envelope.columns, reason.alias("reason"),
-                         *[v.alias(k) for k, v in typed.items()])
-    return out.withColumn("valid", F.col("reason").isNull())
-
-
-def conform_topics(envelope: DataFrame, topics=None) -> DataFrame:
+    fields = [f for f in spec.fields if f.kind != IGNORED]
+    base = list(envelope.columns)
+    struct = "struct<" + ",".join(f"{f.name}:variant" for f in fields) + ">"
+    decoded = decode(spread(envelope)).selectExpr(*base, "parsed", "_keys", f"try_variant_get(_doc, '$', '{struct}') AS _f")
+    typed = decoded.selectExpr(*base, "parsed", "_keys", "_f",
+                               *[f"schema_of_variant(_f.{f.name}) AS _t_{f.name}" for f in fields])
+    valued = typed.selectExpr(*base, "parsed", "_keys", *[f"_t_{f.name}" for f in fields],
+                              *[f"{_typed_raw(f)} AS _v_{f.name}" for f in fields])
+    groups: dict[str, list[str]] = {}
+    for f in fields:
+        for reason, test in _field_tests(f).items():
+            groups.setdefault(reason, []).append(test)
+    flagged = valued.selectExpr(
+        *base, "parsed", f"{_missing_sql(spec)} AS _missing",
+        f"coalesce(_t_{spec.uuid_field} = 'VOID', false) AS _null_key",
+        *[f"{_any(groups.get(r, []))} AS _{r}" for r in (BAD_TYPE, TOO_LONG, OVERFLOW, BAD_TIMESTAMP)],
+        *[f"{_loaded_value(f)} AS {f.name}" for f in fields])
+    reason = ("CASE WHEN NOT parsed THEN 'malformed' WHEN size(_missing) > 0 THEN 'missing_field' "
+              "WHEN _null_key THEN 'null_key' WHEN _bad_type THEN 'bad_type' WHEN _too_long THEN 'too_long' "
+              "WHEN _overflow THEN 'overflow' WHEN _bad_timestamp THEN 'bad_timestamp' END")
+    return flagged.selectExpr(*base, f"{reason} AS reason", *[f.name for f in fields], f"({reason}) IS NULL AS valid")
+
+
+CONFORMED_TOPICS = [t for t in TOPICS if EVENT_SPECS[t].conformed]
+
+
+def stage(envelope: DataFrame, topics=None) -> DataFrame:
+    """Validate customer, product and order messages once and materialise the result.
+
+    One row per message: envelope columns, ``valid``, ``reason`` and the typed fields of every
+    conformed topic (null where a field does not belong to the message's topic). The frame is
+    written once to the session's shared checkpoint folder, so the loads, rejects and audits that
+    read it neither repeat the validation nor inline its expressions into their own plans.
+    """
+    topics = topics or CONFORMED_TOPICS
+    frames = [conform(envelope.filter(F.col("topic") == t), EVENT_SPECS[t]) for t in topics]
+    staged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return materialize(staged, "staged-events")
+
+
+def conform_topics(staged: DataFrame) -> DataFrame:
     """``topic, partition, offset, valid, reason`` for every customer, product and order message."""
-    topics = topics or [t for t in TOPICS if EVENT_SPECS[t].conformed]
-    frames = [conform(envelope.filter(F.col("topic") == t), EVENT_SPECS[t])
-              .select(*ENVELOPE_KEYS, "valid", "reason") for t in topics]
-    return reduce(DataFrame.unionByName, frames)
+    return staged.select(*ENVELOPE_KEYS, "valid", "reason")
 
 
-def valid_events(envelope: DataFrame, spec: EventSpec) -> DataFrame:
-    """Typed rows of the messages of ``spec.topic`` that pass validation."""
-    return conform(envelope.filter(F.col("topic") == spec.topic), spec).filter("valid").drop("valid", "reason")
+def valid_events(staged: DataFrame, spec: EventSpec) -> DataFrame:
+    """Typed rows of the staged messages of ``spec.topic`` that pass validation."""
+    fields = [f.name for f in spec.fields if f.kind != IGNORED]
+    return (staged.where((F.col("topic") == spec.topic) & F.col("valid"))
+            .select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", *fields))
 
 
-def rejected_events(envelope: DataFrame, spec: EventSpec) -> DataFrame:
-    """Envelope and reason of the messages of ``spec.topic`` that fail validation."""
-    return (conform(envelope.filter(F.col("topic") == spec.topic), spec)
-            .filter(~F.col("valid")).select("topic", "partition", "offset", "key", "value", "reason"))
+def rejected_events(staged: DataFrame) -> DataFrame:
+    """Envelope and reason of the staged messages that fail validation."""
+    return staged.where(~F.col("valid")).select("topic", "partition", "offset", "key", "value", "reason")
 
 
 def decode_summary(envelope: DataFrame) -> DataFrame:

@@ -37,25 +37,25 @@ def _new_entities(events: DataFrame, existing: DataFrame, uuid_col: str) -> Data
     return first_by_arrival(fresh, uuid_col)
 
 
-def load_customers(envelope: DataFrame, existing: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def load_customers(staged: DataFrame, existing: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """New customer rows: earliest valid event per unknown UUID, ids above the current maximum."""
-    events = valid_events(envelope, CUSTOMER_EVENT).select("partition", "offset", "customer_uuid", *CUSTOMER_ATTRS)
+    events = valid_events(staged, CUSTOMER_EVENT).select("partition", "offset", "customer_uuid", *CUSTOMER_ATTRS)
     firsts = _new_entities(events, existing, "customer_uuid").drop("partition", "offset")
     keyed = assign_keys(firsts, "customer_id", ["customer_uuid"], max_id(existing, "customer_id"))
     return keyed.select("customer_id", "customer_uuid", *CUSTOMER_ATTRS, load_time(now).alias("created_at"))
 
 
-def load_products(envelope: DataFrame, existing: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def load_products(staged: DataFrame, existing: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """New product rows: earliest valid event per unknown UUID, prices in cents, new ids."""
-    events = valid_events(envelope, PRODUCT_EVENT).select("partition", "offset", "product_uuid", *PRODUCT_ATTRS)
+    events = valid_events(staged, PRODUCT_EVENT).select("partition", "offset", "product_uuid", *PRODUCT_ATTRS)
     firsts = _new_entities(events, existing, "product_uuid").drop("partition", "offset")
     keyed = assign_keys(firsts, "product_id", ["product_uuid"], max_id(existing, "product_id"))
     return keyed.select("product_id", "product_uuid", *PRODUCT_ATTRS, load_time(now).alias("created_at"))
 
 
-def known_keys(existing: DataFrame, envelope: DataFrame, spec, uuid_col: str) -> DataFrame:
+def known_keys(existing: DataFrame, staged: DataFrame, spec, uuid_col: str) -> DataFrame:
     """Distinct UUIDs known to the warehouse or carried by a valid event of the same input."""
-    incoming = valid_events(envelope, spec).select(uuid_col)
+    incoming = valid_events(staged, spec).select(uuid_col)
     return existing.select(uuid_col).unionByName(incoming).where(F.col(uuid_col).isNotNull()).distinct()
 
 
@@ -74,12 +74,12 @@ def tag_orphans(orders: DataFrame, known_customers: DataFrame, known_products: D
     return joined.withColumn("orphan_reason", reason).drop("_kc", "_kp")
 
 
-def orphan_orders(envelope: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def orphan_orders(staged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Valid order messages whose customer (checked first) or product is unknown."""
-    orders = valid_events(envelope, ORDER_EVENT)
+    orders = valid_events(staged, ORDER_EVENT)
     tagged = tag_orphans(orders,
-                         known_keys(customers, envelope, CUSTOMER_EVENT, "customer_uuid"),
-                         known_keys(products, envelope, PRODUCT_EVENT, "product_uuid"))
+                         known_keys(customers, staged, CUSTOMER_EVENT, "customer_uuid"),
+                         known_keys(products, staged, PRODUCT_EVENT, "product_uuid"))
     return tagged.where(F.col("orphan_reason").isNotNull())
 
 
@@ -94,23 +94,23 @@ def resolve_time(orders: DataFrame, calendar: DataFrame, date_col: str = "order_
             .withColumnRenamed("_tid", "time_id").drop("_d"))
 
 
-def order_candidates(envelope: DataFrame, customers: DataFrame, products: DataFrame,
+def order_candidates(staged: DataFrame, customers: DataFrame, products: DataFrame,
                      existing_facts: DataFrame) -> DataFrame:
     """Orders that become facts: valid, not orphans, not yet in the fact, first per UUID."""
-    orders = valid_events(envelope, ORDER_EVENT)
+    orders = valid_events(staged, ORDER_EVENT)
     tagged = tag_orphans(orders,
-                         known_keys(customers, envelope, CUSTOMER_EVENT, "customer_uuid"),
-                         known_keys(products, envelope, PRODUCT_EVENT, "product_uuid"))
+                         known_keys(customers, staged, CUSTOMER_EVENT, "customer_uuid"),
+                         known_keys(products, staged, PRODUCT_EVENT, "product_uuid"))
     loadable = tagged.where(F.col("orphan_reason").isNull()).drop("orphan_reason")
     fresh = new_rows(loadable, existing_facts, "order_uuid")
     cols = ["partition", "offset"] + [f.name for f in ORDER_EVENT.fields]
     return first_by_arrival(fresh.select(*cols), "order_uuid")
 
 
-def new_fact_rows(envelope: DataFrame, customers: DataFrame, products: DataFrame,
+def new_fact_rows(staged: DataFrame, customers: DataFrame, products: DataFrame,
                   calendar: DataFrame, existing_facts: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """New facts with natural keys, time id and new order ids (before location resolution)."""
-    firsts = order_candidates(envelope, customers, products, existing_facts)
+    firsts = order_candidates(staged, customers, products, existing_facts)
     dated = firsts.withColumn("order_date", F.to_date("ordered_at"))
     timed = resolve_time(dated, calendar)
     keyed = assign_keys(timed.drop("partition", "offset"), "order_id", ["order_uuid"],

@@ -19,7 +19,7 @@ def decode_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer, product and order message: valid, and the first failing reason."""
-    return events.conform_topics(read_topic_dumps(spark, source_dir))
+    return events.conform_topics(events.stage(read_topic_dumps(spark, source_dir)))
 
 
 def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def duplicate_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every message an ingest refuses, with the first reason (validation or orphan)."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
-    return audits.rejects(read_topic_dumps(spark, source_dir), wh.table("dim_customers"), wh.table("dim_products"))
+    staged = events.stage(read_topic_dumps(spark, source_dir))
+    return audits.rejects(staged, wh.table("dim_customers"), wh.table("dim_products"))
 
 
 def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid order messages whose customer (first) or product is unknown."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
-    out = loads.orphan_orders(read_topic_dumps(spark, source_dir), wh.table("dim_customers"), wh.table("dim_products"))
+    staged = events.stage(read_topic_dumps(spark, source_dir))
+    out = loads.orphan_orders(staged, wh.table("dim_customers"), wh.table("dim_products"))
     return out.select("partition", "offset", "order_uuid", "customer_uuid", "product_uuid",
                       F.col("orphan_reason").alias("reason"))
 
@@ -59,7 +61,7 @@ def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order UUIDs in valid order messages that the fact lacks, with their message counts."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
-    valid = events.valid_events(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]), ORDER_EVENT)
+    valid = events.valid_events(events.stage(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]), [ORDER_EVENT.topic]), ORDER_EVENT)
     counted = valid.groupBy("order_uuid").agg(F.count(F.lit(1)).alias("messages"))
     return new_rows(counted, wh.table("fact_orders"), "order_uuid")
 
@@ -67,19 +69,21 @@ def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_time_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar id of each valid order message's date (null when absent or out of range)."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
-    valid = events.valid_events(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]), ORDER_EVENT)
+    valid = events.valid_events(events.stage(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]), [ORDER_EVENT.topic]), ORDER_EVENT)
     dated = valid.select("partition", "offset", "order_uuid", F.to_date("ordered_at").alias("order_date"))
     return loads.resolve_time(dated, wh.table("dim_time")).select("partition", "offset", "order_uuid", "order_date", "time_id")
 
 
 def event_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per publish month: how late first order events arrive relative to the order time."""
-    return audits.lateness_profile(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]))
+    staged = events.stage(read_topic_dumps(spark, source_dir, [ORDER_EVENT.topic]), [ORDER_EVENT.topic])
+    return audits.lateness_profile(staged)
 
 
 def customer_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose valid events disagree, with the first and last tier seen."""
-    return audits.attribute_conflicts(read_topic_dumps(spark, source_dir, ["ecom.customers"]))
+    staged = events.stage(read_topic_dumps(spark, source_dir, ["ecom.customers"]), ["ecom.customers"])
+    return audits.attribute_conflicts(staged)
 
 
 def order_status_from_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
