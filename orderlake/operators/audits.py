@@ -88,7 +88,13 @@ def lateness_profile(staged: DataFrame) -> DataFrame:
 
 def late_orders(staged: DataFrame) -> DataFrame:
     """Orders whose first valid message came over 30 days after the order time, or before it."""
-    lagged = order_lateness(staged)
+    return late_orders_from_firsts(first_valid_orders(staged))
+
+
+def late_orders_from_firsts(firsts: DataFrame) -> DataFrame:
+    """Late (over 30 days) or ahead (negative lag) orders among first valid messages."""
+    dated = firsts.where(F.col("ordered_at").isNotNull())
+    lagged = dated.withColumn("lag_days", days_between(utc_wall_time(F.col("timestamp")), F.col("ordered_at")))
     kind = F.when(F.col("lag_days") > 30, "late").when(F.col("lag_days") < 0, "ahead")
     return (lagged.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("order_uuid", "ordered_at", F.col("timestamp").alias("published_at"), "lag_days", "kind"))

@@ -31,6 +31,7 @@ def run_time(now: dt.datetime | None = None) -> dt.datetime:
 
 @dataclass
 class IngestResult:
+    staged: DataFrame
     customers: DataFrame
     products: DataFrame
     locations: DataFrame
@@ -72,7 +73,7 @@ def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime) -> IngestResult
 
     counts = {"dim_customers": customers.count(), "dim_products": products.count(),
               "dim_locations": locations.count(), "fact_orders": facts.count(), "rejects": refused.count()}
-    return IngestResult(customers, products, locations, facts, refused, counts)
+    return IngestResult(staged, customers, products, locations, facts, refused, counts)
 
 
 def summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

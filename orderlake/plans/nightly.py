@@ -34,9 +34,11 @@ class QualityGateFailed(RuntimeError):
         self.check = check
 
 
-def _fresh_rows(wh: Warehouse, start: dt.date, end: dt.date, next_id: int, now: dt.datetime) -> DataFrame:
-    fresh = reports.daily_sales(wh.table("fact_orders"), wh.table("dim_time"), wh.table("dim_products"),
-                                wh.table("dim_locations"), start, end)
+def _fresh_rows(wh: Warehouse, dates: DataFrame, next_id: int, now: dt.datetime) -> DataFrame:
+    days = dates.select(F.col("sale_date").alias("full_date")).distinct()
+    calendar = wh.table("dim_time").join(days, "full_date", "left_semi")
+    fact = wh.table("fact_orders").join(days.withColumnRenamed("full_date", "order_date"), "order_date", "left_semi")
+    fresh = reports.daily_sales(fact, calendar, wh.table("dim_products"), wh.table("dim_locations"))
     keyed = assign_keys(fresh, "agg_id", ["sale_date", "category", "region"], next_id)
     return keyed.withColumn("computed_at", F.lit(now).cast("timestamp_ntz"))
 
@@ -45,19 +47,25 @@ def _insert_columns() -> str:
     return ", ".join(c for c in AGG_COLUMNS if c != "sale_date")
 
 
-def refresh_days(wh: Warehouse, start: dt.date, end: dt.date, now: dt.datetime) -> str:
-    """Replace the stored aggregate for every day of [start, end] with a fresh computation.
+def date_range(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day of [start, end] in a ``sale_date`` column."""
+    days = max((end - start).days + 1, 0)
+    return spark.range(0, days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("sale_date"))
+
+
+def refresh_dates(wh: Warehouse, dates: DataFrame, now: dt.datetime) -> str:
+    """Replace the stored aggregate for every date in ``dates`` (a ``sale_date`` column).
 
-    Days with fresh rows are overwritten partition by partition (dynamic overwrite limited to
-    those partitions); stored days in the range that now have no facts are emptied with a static
-    overwrite. Returns the catalog name of the aggregate table.
+    Dates with fresh rows are overwritten partition by partition (dynamic overwrite limited to
+    those partitions); stored dates in the set that now have no facts are emptied with a static
+    overwrite. Facts are read through a semi join on their order date, so a date-partitioned
+    fact is pruned to the refreshed days. Returns the catalog name of the aggregate table.
     """
     spark = wh.spark
     table = wh.ensure_aggregate()
     current = spark.table(table)
-    fresh = _fresh_rows(wh, start, end, max_id(current, "agg_id"), now)
-    stored_days = (current.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
-                   .select("sale_date").distinct())
+    fresh = _fresh_rows(wh, dates, max_id(current, "agg_id"), now)
+    stored_days = current.join(dates.select("sale_date").distinct(), "sale_date", "left_semi").select("sale_date").distinct()
     emptied = [r["sale_date"] for r in stored_days.join(fresh.select("sale_date"), "sale_date", "left_anti")
                .distinct().collect()]
     ordered = fresh.select(*[c for c in AGG_COLUMNS if c != "sale_date"], "sale_date")
@@ -67,10 +75,15 @@ def refresh_days(wh: Warehouse, start: dt.date, end: dt.date, now: dt.datetime)
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (sale_date = DATE'{day.isoformat()}') "
                   f"SELECT {_insert_columns()} FROM {table} WHERE false")
     rows = spark.table(table).count()
-    log.info("daily aggregate refreshed for %s..%s; table now holds %d rows", start, end, rows)
+    log.info("daily aggregate refreshed; table now holds %d rows", rows)
     return table
 
 
+def refresh_days(wh: Warehouse, start: dt.date, end: dt.date, now: dt.datetime) -> str:
+    """Replace the stored aggregate for every day of [start, end]."""
+    return refresh_dates(wh, date_range(wh.spark, start, end), now)
+
+
 def _aggregate(wh: Warehouse, table: str) -> DataFrame:
     return wh.spark.table(table).select(*AGG_COLUMNS)
 
