@@ -43,8 +43,11 @@ def _fresh_rows(wh: Warehouse, dates: DataFrame, next_id: int, now: dt.datetime)
     return keyed.withColumn("computed_at", F.lit(now).cast("timestamp_ntz"))
 
 
-def _insert_columns() -> str:
-    return ", ".join(c for c in AGG_COLUMNS if c != "sale_date")
+def _empty_select() -> str:
+    """A typed, empty SELECT of the aggregate's non-partition columns (reads no table)."""
+    types = {f.name: f.dataType.simpleString() for f in TABLES["agg_daily_sales"][0].fields}
+    cols = ", ".join(f"CAST(NULL AS {types[c]}) AS {c}" for c in AGG_COLUMNS if c != "sale_date")
+    return f"SELECT {cols} WHERE 1 = 0"
 
 
 def date_range(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -72,8 +75,7 @@ def refresh_dates(wh: Warehouse, dates: DataFrame, now: dt.datetime) -> str:
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         ordered.write.insertInto(table, overwrite=True)
     for day in emptied:
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (sale_date = DATE'{day.isoformat()}') "
-                  f"SELECT {_insert_columns()} FROM {table} WHERE false")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (sale_date = DATE'{day.isoformat()}') {_empty_select()}")
     rows = spark.table(table).count()
     log.info("daily aggregate refreshed; table now holds %d rows", rows)
     return table
