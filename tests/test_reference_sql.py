@@ -73,14 +73,14 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.fixture(scope="module")
-def duck():
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def duck(request):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    folder = data_dir("sf0.01")
+    folder = data_dir(request.param)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    yield con
+    yield con, folder
     con.close()
 
 
@@ -90,9 +90,10 @@ def test_every_sql_file_has_a_query():
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, duck, name):
+    con, folder = duck
     sql = (SQL_DIR / f"{name}.sql").read_text()
-    expected = _rows(duck.execute(sql).fetchall())
-    df = QUERIES[name](spark, data_dir("sf0.01"))
+    expected = _rows(con.execute(sql).fetchall())
+    df = QUERIES[name](spark, folder)
     actual = _rows(df.collect())
     assert len(actual) == len(expected)
     assert actual == expected
