@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audits, events, loads
 from ..operators.dedup import new_rows
-from ..session import ensure_checkpoint_dir, materialize, new_work_dir
+from ..session import ensure_checkpoint_dir, new_work_dir
 from ..sources.topics import read_topic_dumps
 from ..sources.warehouse import Warehouse
 
@@ -36,7 +36,6 @@ class IngestResult:
     products: DataFrame
     locations: DataFrame
     facts: DataFrame
-    rejects: DataFrame
     counts: dict[str, int]
 
 
@@ -51,29 +50,31 @@ def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime) -> IngestResult
     ensure_checkpoint_dir(spark)
     staged = events.stage(envelope)
 
+    counts = {}
     customers = loads.load_customers(staged, wh.table("dim_customers"), now)
+    counts["dim_customers"] = customers.count()
     wh.append("dim_customers", customers)
     products = loads.load_products(staged, wh.table("dim_products"), now)
+    counts["dim_products"] = products.count()
     wh.append("dim_products", products)
 
     dim_customers, dim_products = wh.table("dim_customers"), wh.table("dim_products")
     new_facts = loads.new_fact_rows(staged, dim_customers, dim_products, wh.table("dim_time"),
                                     wh.table("fact_orders"), now)
     locations = loads.load_locations(new_facts, wh.table("dim_locations"))
+    counts["dim_locations"] = locations.count()
     wh.append("dim_locations", locations)
 
+    # New facts carry ids fixed before any fact is written, so this stays the same after the append.
     facts = loads.resolve_fact_keys(new_facts, dim_customers, dim_products, wh.table("dim_locations"))
-    facts = materialize(facts, "new-facts")
+    counts["fact_orders"] = facts.count()
     wh.append("fact_orders", facts)
 
     refused = new_rows(audits.rejects(staged, dim_customers, dim_products), wh.table("rejects"),
                        ["topic", "partition", "offset"])
-    refused = materialize(refused, "new-rejects")
+    counts["rejects"] = refused.count()
     wh.append("rejects", refused)
-
-    counts = {"dim_customers": customers.count(), "dim_products": products.count(),
-              "dim_locations": locations.count(), "fact_orders": facts.count(), "rejects": refused.count()}
-    return IngestResult(staged, customers, products, locations, facts, refused, counts)
+    return IngestResult(staged, customers, products, locations, facts, counts)
 
 
 def summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -9,11 +9,11 @@ size per day) the first time a day is replaced, and from then on lives there onl
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLES
+from ..session import path_exists
 
 AGGREGATE = "agg_daily_sales"
 
@@ -37,12 +37,9 @@ class Warehouse:
     # -- reading ---------------------------------------------------------------------------
     def _read(self, path: str, name: str) -> DataFrame | None:
         schema = TABLES[name][0]
-        try:
-            return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def snapshot(self, name: str) -> DataFrame | None:
         """The table as given in the snapshot folder, or None."""
@@ -84,7 +81,11 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table; partitioned tables get one set of files per partition value."""
+        """Append rows to a table.
+
+        Partitioned tables are rebalanced on the partition column first, so each partition value
+        gets few files and a hot value is split across tasks rather than written by one.
+        """
         part = TABLES[name][1]
         rows = conform_to(df, name)
         writer_df = rows.hint("rebalance", part) if part else rows

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..operators import audits, events
 from ..operators.dedup import first_by_arrival
 from ..schemas import DELIVERIES_TOPIC, ORDER_EVENT, SUM_TYPE
-from ..session import new_work_dir
+from ..session import new_work_dir, path_exists
 from ..sources.topics import read_envelope_stream
 from ..sources.warehouse import Warehouse
 from .ingest import topic_stream_path
@@ -35,12 +35,9 @@ HOUR = "1 hour"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path)
 
 
 FIRSTS_SCHEMA = ("order_uuid string, partition int, offset long, published_at timestamp, "
