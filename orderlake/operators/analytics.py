@@ -42,14 +42,24 @@ def rolling_7day(fact: DataFrame) -> DataFrame:
                                               "revenue_7d")
 
 
-def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest revenue in each category (ties by product UUID)."""
+def top_products(fact: DataFrame, products: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
+    """The ``k`` products with the highest revenue in each category (ties by product UUID).
+
+    Two-stage top-k: products are first ranked within (category, hash bucket of the product) and
+    only each bucket's best ``k`` go on to the per-category ranking, so even a category holding a
+    third of all products sends at most ``buckets x k`` rows to its final window.
+    """
     per_product = fact.groupBy("product_id").agg(money_sum("final_amount").alias("revenue"),
                                                  F.count(F.lit(1)).alias("orders"))
     joined = per_product.join(products.select("product_id", "product_uuid", "product_name", "category"), "product_id")
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("product_uuid"))
-    ranked = joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("category", "rank", "product_id", "product_uuid", "product_name", "revenue", "orders")
+    order = [F.desc_nulls_last("revenue"), F.asc_nulls_first("product_uuid"), F.asc("product_id")]
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    local = (joined.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("category", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("category").orderBy(*order)))
+    return (ranked.where(F.col("rank") <= k)
+            .select("category", "rank", "product_id", "product_uuid", "product_name", "revenue", "orders"))
 
 
 def payment_mix(fact: DataFrame) -> DataFrame:

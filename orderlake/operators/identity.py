@@ -27,18 +27,19 @@ def link_keys(customers: DataFrame) -> DataFrame:
     return by_email.unionByName(by_name).distinct()
 
 
-def identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Per customer record: the smallest customer id of its connected component and its size.
 
     Min-label propagation over the record-key graph: each round, every key takes the smallest
     label among its records and every record the smallest label among its keys. Each round's
     labels are written to the shared checkpoint folder, so lineage stays short; it stops when no
-    label changes (one number reaches the driver per round).
+    label changes (one number reaches the driver per round). Labels only decrease, so this ends
+    after at most as many rounds as the longest shortest path in a component.
     """
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     edges = materialize(link_keys(customers), "identity-edges")
     labels = materialize(ids.withColumn("label", F.col("customer_id")), "identity-labels")
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "customer_id").groupBy("link").agg(F.min("label").alias("key_label"))
         best = edges.join(key_label, "link").groupBy("customer_id").agg(F.min("key_label").alias("via_key"))
         updated = (labels.join(best, "customer_id", "left")
