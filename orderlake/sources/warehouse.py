@@ -9,6 +9,8 @@ size per day) the first time a day is replaced, and from then on lives there onl
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ class Warehouse:
         """
         location = self.path(AGGREGATE)
         adopted = self._adopted(AGGREGATE)
-        table_name = f"orderlake_agg_{abs(hash(location)) % (10 ** 12)}"
+        table_name = f"orderlake_agg_{zlib.crc32(location.encode('utf-8'))}"
         schema = TABLES[AGGREGATE][0]
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet "
@@ -113,5 +115,39 @@ class Warehouse:
             if base is not None:
                 conform_to(base, AGGREGATE).select(*[c for c in schema.fieldNames() if c != "sale_date"],
                                                    "sale_date").write.insertInto(table_name)
-        self.spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
+        if path_exists(self.spark, location):
+            self.spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
         return table_name
+
+
+def create_tables(spark: SparkSession, root: str, prefix: str = "") -> dict[str, str]:
+    """Register every warehouse table as a Parquet catalog table over ``root/<name>`` if absent.
+
+    The fact is partitioned by ``order_date`` and the aggregate by ``sale_date``; existing files
+    are kept. Returns the catalog name of each table.
+    """
+    names = {}
+    for name, (schema, part, _) in TABLES.items():
+        table = f"{prefix}{name}"
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        partitioned = f" PARTITIONED BY ({part})" if part else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{partitioned} "
+                  f"LOCATION '{root.rstrip('/')}/{name}'")
+        if part and path_exists(spark, f"{root.rstrip('/')}/{name}"):
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        names[name] = table
+    return names
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int = 64) -> DataFrame:
+    """Read a warehouse table kept in a relational database, split into parallel range reads on a
+    numeric column (for example the surrogate key). Needs the database's JDBC driver."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
+    return reader.load()
