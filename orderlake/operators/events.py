@@ -132,6 +132,15 @@ def _missing_sql(spec: EventSpec) -> str:
     return f"CASE WHEN parsed THEN sort_array(array_except(array({required}), _keys)) END"
 
 
+def _absent_sql(spec: EventSpec) -> str:
+    """Required keys whose value is absent (not even a JSON null), in ascending order.
+
+    Uses the per-field JSON types: an absent key has no type, an explicit null has type VOID.
+    """
+    items = ", ".join(f"CASE WHEN _t_{k} IS NULL THEN {_sql_text(k)} END" for k in spec.required)
+    return f"array_compact(array({items}))"
+
+
 def missing_keys(spec: EventSpec) -> Column:
     """Ascending array of required keys absent from the payload; null when not parsed."""
     return F.expr(_missing_sql(spec))
@@ -151,17 +160,22 @@ def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
     fields = [f for f in spec.fields if f.kind != IGNORED]
     base = list(envelope.columns)
     struct = "struct<" + ",".join(f"{f.name}:variant" for f in fields) + ">"
-    decoded = decode(spread(envelope)).selectExpr(*base, "parsed", "_keys", f"try_variant_get(_doc, '$', '{struct}') AS _f")
-    typed = decoded.selectExpr(*base, "parsed", "_keys", "_f",
+    # One parse per message: the payload becomes a VARIANT, and an object-to-struct cast gives each
+    # field (null when the payload is not a JSON object).
+    doc = f"CASE WHEN {_UTF8} THEN try_parse_json(cast(value AS string)) END"
+    decoded = (spread(envelope).selectExpr(*base, f"try_variant_get({doc}, '$', '{struct}') AS _f")
+               .selectExpr(*base, "_f", "_f IS NOT NULL AS parsed"))
+    typed = decoded.selectExpr(*base, "parsed", "_f",
                                *[f"schema_of_variant(_f.{f.name}) AS _t_{f.name}" for f in fields])
-    valued = typed.selectExpr(*base, "parsed", "_keys", *[f"_t_{f.name}" for f in fields],
+    valued = typed.selectExpr(*base, "parsed", f"CASE WHEN parsed THEN {_absent_sql(spec)} END AS _missing",
+                              *[f"_t_{f.name}" for f in fields],
                               *[f"{_typed_raw(f)} AS _v_{f.name}" for f in fields])
     groups: dict[str, list[str]] = {}
     for f in fields:
         for reason, test in _field_tests(f).items():
             groups.setdefault(reason, []).append(test)
     flagged = valued.selectExpr(
-        *base, "parsed", f"{_missing_sql(spec)} AS _missing",
+        *base, "parsed", "_missing",
         f"coalesce(_t_{spec.uuid_field} = 'VOID', false) AS _null_key",
         *[f"{_any(groups.get(r, []))} AS _{r}" for r in (BAD_TYPE, TOO_LONG, OVERFLOW, BAD_TIMESTAMP)],
         *[f"{_loaded_value(f)} AS {f.name}" for f in fields])
