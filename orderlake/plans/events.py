@@ -97,3 +97,10 @@ def delivery_carrier_performance(spark: SparkSession, source_dir: str) -> DataFr
     """Updates, orders, deliveries and mean ship-to-deliver hours per carrier."""
     updates = deliveries.usable_updates(read_topic_dumps(spark, source_dir, ["ecom.deliveries"]))
     return deliveries.carrier_performance(updates)
+
+
+def delivery_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders per carrier and month, and how many arrived later than promised."""
+    wh = Warehouse(spark, snapshot_dir=source_dir)
+    updates = deliveries.usable_updates(read_topic_dumps(spark, source_dir, ["ecom.deliveries"]))
+    return deliveries.sla_breaches(updates, wh.table("fact_orders"))

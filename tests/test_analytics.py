@@ -139,3 +139,40 @@ def test_half_up_average_on_made_up_amounts(spark):
     row = df.agg(half_up_mean("x").alias("a"), half_up_mean("x", 16, 30).alias("b")).first()
     assert row["a"] == Decimal("454.79")
     assert row["b"] == (Decimal("909.57") / 2).quantize(Decimal("1e-16"), rounding=ROUND_HALF_UP)
+
+
+def test_delivery_sla_breaches_match_brute_force(spark):
+    import json
+    folder = data_dir("sf0.01")
+    fact = _table("sf0.01", "wh_orders").sort_values("order_id").drop_duplicates("order_uuid")
+    fact = fact[fact.ordered_at.notna() & fact.delivery_days.notna()].set_index("order_uuid")
+    seen, first = set(), {}
+    rows = sorted(pq.read_table(f"{folder}/topic_deliveries.parquet").to_pylist(), key=lambda r: (r["partition"], r["offset"]))
+    for r in rows:
+        try:
+            d = json.loads(r["value"].decode("utf-8"))
+        except Exception:
+            continue
+        if not isinstance(d, dict) or not isinstance(d.get("order_uuid"), str) or not isinstance(d.get("updated_at"), str):
+            continue
+        if d.get("delivery_uuid") in seen:
+            continue
+        seen.add(d.get("delivery_uuid"))
+        if d.get("status") != "DELIVERED":
+            continue
+        at = dt.datetime.fromisoformat(d["updated_at"][:26])
+        key = (at, r["partition"], r["offset"])
+        if d["order_uuid"] not in first or key < first[d["order_uuid"]][0]:
+            first[d["order_uuid"]] = (key, d.get("carrier"))
+    expected = {}
+    for uuid, (key, carrier) in first.items():
+        if uuid not in fact.index:
+            continue
+        o = fact.loc[uuid]
+        due = o.ordered_at + pd.Timedelta(days=int(o.delivery_days))
+        month = dt.date(o.ordered_at.year, o.ordered_at.month, 1)
+        n, b = expected.get((carrier, month), (0, 0))
+        expected[(carrier, month)] = (n + 1, b + (1 if key[0] > due else 0))
+    got = {(r["carrier"], r["month"]): (r["delivered_orders"], r["breaches"])
+           for r in events.delivery_sla_breaches(spark, folder).collect()}
+    assert got == expected
