@@ -86,8 +86,9 @@ def daily_sales(fact: DataFrame, calendar: DataFrame, products: DataFrame, locat
                 from_date: dt.date | None = None, to_date: dt.date | None = None) -> DataFrame:
     """Orders, revenue, profit, average, cancelled and returned per (sale_date, category, region).
 
-    Facts are folded per (time, product, location) id before the star join, so a hot product or
-    location is one row per day before it meets a dimension.
+    The aggregate is partial on the map side right after the joins. Location ids are close to
+    unique per order, so folding facts per id before the join would add a full shuffle without
+    shrinking them; a join that is not broadcast is split by adaptive skew handling instead.
 
     An optional inclusive date range restricts the calendar before the join (and the fact by its
     own order date, which prunes partitions of a date-partitioned fact).
@@ -96,10 +97,9 @@ def daily_sales(fact: DataFrame, calendar: DataFrame, products: DataFrame, locat
         lo, hi = from_date or dt.date.min, to_date or dt.date.max
         calendar = calendar.where(F.col("full_date").between(F.lit(lo), F.lit(hi)))
         fact = fact.where(F.col("order_date").between(F.lit(lo), F.lit(hi)) | F.col("order_date").isNull())
-    folded = fact.groupBy("time_id", "product_id", "location_id").agg(*_partials())
-    return (star(folded, calendar, products, locations)
+    return (star(fact, calendar, products, locations)
             .groupBy("sale_date", "category", "region")
-            .agg(*_finish("cancelled_orders", "returned_orders")))
+            .agg(*order_kpis("cancelled_orders", "returned_orders")))
 
 
 # -- Whole-history reports ------------------------------------------------------------------
