@@ -37,8 +37,9 @@ def duplicate_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.duplicate_audit(read_topic_dumps(spark, source_dir))
 
 
-def stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every message an ingest refuses, with the first reason (validation or orphan)."""
+def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every message a load of the folder's topics refuses, with the first reason (validation or
+    orphan), computed without writing anything."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
     staged = events.stage(read_topic_dumps(spark, source_dir))
     return audits.rejects(staged, wh.table("dim_customers"), wh.table("dim_products"))
@@ -46,7 +47,7 @@ def stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refused messages and distinct keys per (topic, reason)."""
-    return audits.reject_counts(stream_rejects(spark, source_dir))
+    return audits.reject_counts(rejected_messages(spark, source_dir))
 
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:

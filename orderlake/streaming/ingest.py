@@ -64,6 +64,16 @@ def stream_ingest(spark: SparkSession, source_dir: str, warehouse_root: str | No
     return summary(spark, added_rows(wh))
 
 
+def stream_rejects(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                   now: dt.datetime | None = None) -> DataFrame:
+    """Stream the folder's topics into the warehouse and return the rejects table it wrote:
+    every refused customer, product or order message with its first reason."""
+    wh = open_warehouse(spark, source_dir, warehouse_root, "stream_rejects")
+    start_ingest(read_envelope_stream(spark, topic_stream_path(source_dir)), wh,
+                 f"{wh.root}/_checkpoints/ingest", now).awaitTermination()
+    return wh.table("rejects")
+
+
 def stream_replay_dedup(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                         now: dt.datetime | None = None) -> DataFrame:
     """Ingest everything, replay the topics from the start with a new checkpoint, and return the
