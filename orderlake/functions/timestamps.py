@@ -20,10 +20,6 @@ def zoneless(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), local.try_cast("timestamp_ntz"))
 
 
-def well_formed(text: Column) -> Column:
-    """True when the text has the accepted shape and names a real instant."""
-    return text.rlike(ISO_TIMESTAMP) & zoneless(text).isNotNull()
-
 
 def utc_wall_time(ts: Column) -> Column:
     """A session-zone timestamp read as its UTC wall-clock time, as timestamp_ntz."""

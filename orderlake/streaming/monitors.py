@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import audits, events
-from ..operators.dedup import first_by_arrival
 from ..schemas import DELIVERIES_TOPIC, ORDER_EVENT, SUM_TYPE
 from ..session import new_work_dir, path_exists
 from ..sources.topics import read_envelope_stream
-from ..sources.warehouse import Warehouse
 from .ingest import topic_stream_path
 
 # The keyed-state function runs in Python workers; ship it by value so that executors need only
