@@ -86,10 +86,11 @@ def orphan_orders(staged: DataFrame, customers: DataFrame, products: DataFrame)
 def resolve_time(orders: DataFrame, calendar: DataFrame, date_col: str = "order_date") -> DataFrame:
     """Add ``time_id`` of the order's date; a missing or out-of-range date gives null.
 
-    The calendar holds one row per day of a bounded date range, so it is broadcast.
+    The calendar holds one row per day of a bounded date range, so the planner broadcasts it under
+    its size threshold; no hint forces that.
     """
-    cal = F.broadcast(calendar.select(F.col("full_date").alias("_d"), F.col("time_id").alias("_tid"))
-                      .groupBy("_d").agg(F.min("_tid").alias("_tid")))
+    cal = (calendar.select(F.col("full_date").alias("_d"), F.col("time_id").alias("_tid"))
+           .groupBy("_d").agg(F.min("_tid").alias("_tid")))
     return (orders.join(cal, orders[date_col] == cal["_d"], "left")
             .withColumnRenamed("_tid", "time_id").drop("_d"))
 

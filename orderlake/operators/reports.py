@@ -75,8 +75,12 @@ def _per(fact: DataFrame, id_col: str) -> DataFrame:
 # -- Daily aggregate ------------------------------------------------------------------------
 
 def star(fact: DataFrame, calendar: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
-    """Facts with sale date, category and region; facts missing any dimension drop out."""
-    cal = F.broadcast(calendar.select("time_id", F.col("full_date").alias("sale_date")))
+    """Facts with sale date, category and region; facts missing any dimension drop out.
+
+    No join carries a broadcast hint: the planner broadcasts a dimension only while its measured
+    size is under the broadcast threshold (the calendar always is) and shuffles it beyond that.
+    """
+    cal = calendar.select("time_id", F.col("full_date").alias("sale_date"))
     return (fact.join(cal, "time_id")
             .join(products.select("product_id", "category"), "product_id")
             .join(locations.select("location_id", "region"), "location_id"))
@@ -198,7 +202,7 @@ def category_region_rollup(fact: DataFrame, products: DataFrame, locations: Data
 def weekday_pattern(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders and revenue per weekday, with the mean revenue per active day of that weekday."""
     per_day = fact.groupBy("time_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("final_amount").alias("_rev"))
-    cal = F.broadcast(calendar.select("time_id", "full_date", "day_of_week", "day_name", "is_weekend"))
+    cal = calendar.select("time_id", "full_date", "day_of_week", "day_name", "is_weekend")
     joined = per_day.join(cal, "time_id")
     per_date = joined.groupBy("full_date", "day_of_week", "day_name", "is_weekend").agg(
         F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev"))
@@ -216,7 +220,7 @@ def orders_full(fact: DataFrame, customers: DataFrame, products: DataFrame, cale
     c = customers.select("customer_id", "customer_uuid", "full_name", "membership_tier",
                          F.col("city").alias("customer_city"), F.col("country").alias("customer_country"))
     p = products.select("product_id", F.col("product_uuid"), "product_name", "category", "subcategory", "brand")
-    t = F.broadcast(calendar.select("time_id", "full_date", "year", "month", "week", "day_name"))
+    t = calendar.select("time_id", "full_date", "year", "month", "week", "day_name")
     loc = locations.select("location_id", "region", F.col("city").alias("location_city"),
                            F.col("country").alias("location_country"))
     fact_cols = fact.columns
