@@ -164,7 +164,7 @@ def stale_daily_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
               .when(F.col("stored_orders").eqNullSafe(F.col("actual_orders"))
                     & F.col("stored_revenue").eqNullSafe(F.col("actual_revenue")), "match")
               .otherwise("differs"))
-    return j.select(F.coalesce("sale_date", "_d").alias("sale_date"),
+    return j.select(F.when(F.col("_s").isNotNull(), F.col("sale_date")).otherwise(F.col("_d")).alias("sale_date"),
                     F.when(F.col("_s").isNotNull(), F.col("category")).otherwise(F.col("_c")).alias("category"),
                     F.when(F.col("_s").isNotNull(), F.col("region")).otherwise(F.col("_r")).alias("region"),
                     "stored_orders", "actual_orders", "stored_revenue", "actual_revenue", status.alias("status"))
