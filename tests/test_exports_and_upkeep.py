@@ -48,3 +48,12 @@ def test_streamed_upkeep_equals_fresh_aggregate(spark, tmp_path):
     fresh = reports.daily_sales(wh.table("fact_orders"), wh.table("dim_time"), wh.table("dim_products"),
                                 wh.table("dim_locations")).collect()
     assert _sorted(kept) == _sorted(fresh)
+
+
+def test_stream_replay_from_the_start_adds_nothing(spark, scratch):
+    folder = data_dir("sf0.001")
+    added = dict(stream_jobs.stream_replay_dedup(spark, folder, scratch, NOW).collect())
+    assert set(added) == {"dim_customers", "dim_products", "dim_locations", "fact_orders", "rejects"}
+    assert all(v == 0 for v in added.values())
+    wh = Warehouse(spark, folder, scratch)
+    assert wh.appended("fact_orders").count() > 0
