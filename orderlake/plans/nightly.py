@@ -34,10 +34,10 @@ class QualityGateFailed(RuntimeError):
         self.check = check
 
 
-def _fresh_rows(wh: Warehouse, dates: DataFrame, next_id: int, now: dt.datetime) -> DataFrame:
-    days = dates.select(F.col("sale_date").alias("full_date")).distinct()
-    calendar = wh.table("dim_time").join(days, "full_date", "left_semi")
-    fact = wh.table("fact_orders").join(days.withColumnRenamed("full_date", "order_date"), "order_date", "left_semi")
+def _fresh_rows(wh: Warehouse, days: list[dt.date], next_id: int, now: dt.datetime) -> DataFrame:
+    day_values = [F.lit(d) for d in days]
+    calendar = wh.table("dim_time").where(F.col("full_date").isin(*day_values))
+    fact = wh.table("fact_orders").where(F.col("order_date").isin(*day_values))
     fresh = reports.daily_sales(fact, calendar, wh.table("dim_products"), wh.table("dim_locations"))
     keyed = assign_keys(fresh, "agg_id", ["sale_date", "category", "region"], next_id)
     return keyed.withColumn("computed_at", F.lit(now).cast("timestamp_ntz"))
@@ -61,14 +61,19 @@ def refresh_dates(wh: Warehouse, dates: DataFrame, now: dt.datetime) -> str:
 
     Dates with fresh rows are overwritten partition by partition (dynamic overwrite limited to
     those partitions); stored dates in the set that now have no facts are emptied with a static
-    overwrite. Facts are read through a semi join on their order date, so a date-partitioned
-    fact is pruned to the refreshed days. Returns the catalog name of the aggregate table.
+    overwrite. The set of days is small (bounded by the calendar), so it is collected and used
+    as an ``IN`` filter: a date-partitioned fact is pruned to the refreshed days' partitions.
+    Returns the catalog name of the aggregate table.
     """
     spark = wh.spark
     table = wh.ensure_aggregate()
     current = spark.table(table)
-    fresh = _fresh_rows(wh, dates, max_id(current, "agg_id"), now)
-    stored_days = current.join(dates.select("sale_date").distinct(), "sale_date", "left_semi").select("sale_date").distinct()
+    days = sorted(r["sale_date"] for r in dates.select("sale_date").where(F.col("sale_date").isNotNull())
+                  .distinct().collect())
+    if not days:
+        return table
+    fresh = _fresh_rows(wh, days, max_id(current, "agg_id"), now)
+    stored_days = current.where(F.col("sale_date").isin(*[F.lit(d) for d in days])).select("sale_date").distinct()
     emptied = [r["sale_date"] for r in stored_days.join(fresh.select("sale_date"), "sale_date", "left_anti")
                .distinct().collect()]
     ordered = fresh.select(*[c for c in AGG_COLUMNS if c != "sale_date"], "sale_date")

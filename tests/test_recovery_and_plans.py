@@ -70,3 +70,19 @@ def test_catalog_tables_over_a_root(spark, tmp_path):
     names = create_tables(spark, root, prefix="t_catalog_")
     assert spark.table(names["fact_orders"]).count() == wh.appended("fact_orders").count()
     assert spark.table(names["dim_customers"]).count() == wh.appended("dim_customers").count()
+
+
+def test_refresh_reads_only_the_refreshed_fact_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from orderlake.plans import nightly
+    folder = data_dir("sf0.001")
+    root = str(tmp_path / "wh")
+    wh = Warehouse(spark, folder, root)
+    ingest_jobs.ingest(read_topic_dumps(spark, folder), wh, NOW)
+    day = dt.date(2026, 3, 1)
+    fresh = nightly._fresh_rows(wh, [day], 0, NOW)
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.split("\n") if "fact_orders" in line]
+    assert fresh.where(F.col("sale_date") != day).count() == 0
+    assert "2026-03-01" in plan and scans
