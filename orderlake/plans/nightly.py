@@ -34,11 +34,16 @@ class QualityGateFailed(RuntimeError):
         self.check = check
 
 
-def _fresh_rows(wh: Warehouse, days: list[dt.date], next_id: int, now: dt.datetime) -> DataFrame:
+def fresh_daily_sales(wh: Warehouse, days: list[dt.date]) -> DataFrame:
+    """The daily aggregate computed from the warehouse for the given days only."""
     day_values = [F.lit(d) for d in days]
     calendar = wh.table("dim_time").where(F.col("full_date").isin(*day_values))
     fact = wh.table("fact_orders").where(F.col("order_date").isin(*day_values))
-    fresh = reports.daily_sales(fact, calendar, wh.table("dim_products"), wh.table("dim_locations"))
+    return reports.daily_sales(fact, calendar, wh.table("dim_products"), wh.table("dim_locations"))
+
+
+def _fresh_rows(wh: Warehouse, days: list[dt.date], next_id: int, now: dt.datetime) -> DataFrame:
+    fresh = fresh_daily_sales(wh, days)
     keyed = assign_keys(fresh, "agg_id", ["sale_date", "category", "region"], next_id)
     return keyed.withColumn("computed_at", F.lit(now).cast("timestamp_ntz"))
 

@@ -81,8 +81,9 @@ def test_refresh_reads_only_the_refreshed_fact_partitions(spark, tmp_path):
     wh = Warehouse(spark, folder, root)
     ingest_jobs.ingest(read_topic_dumps(spark, folder), wh, NOW)
     day = dt.date(2026, 3, 1)
-    fresh = nightly._fresh_rows(wh, [day], 0, NOW)
-    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
-    scans = [line for line in plan.split("\n") if "fact_orders" in line]
+    fresh = nightly.fresh_daily_sales(wh, [day])
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    pruned = [line for line in plan.split("\n") if "FileScan" in line and "PartitionFilters: [" in line
+              and "order_date" in line.split("PartitionFilters: [")[1] and "2026-03-01" in line]
+    assert pruned
     assert fresh.where(F.col("sale_date") != day).count() == 0
-    assert "2026-03-01" in plan and scans
