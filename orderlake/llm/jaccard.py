@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import (Words, components, dealt, joined, mixed, packed, prime_from, runs, slices,
+from orderlake.llm.arrays import (Words, components, dealt, joined, mixed, packed, prime_from, runs, slices, unpacked,
                                   window_hashes, window_starts)
 from orderlake.llm.graph import connected_components
 from orderlake.llm.storage import Scratch
@@ -20,10 +20,11 @@ COMMON = 16
 # Further matches that a prefix may ask for.
 MATCHES = (1, 2, 4, 8, 16)
 # Texts compared with each other in one task.
-BLOCK = 2048
-_ROWS = "key long, docs binary, shingles binary, counts binary, set_keys binary"
+BLOCK = 1024
+# Shingles are 64-bit numbers, or 32-bit ones of a named group.
+_ROWS = "key long, docs binary, shingles binary, counts binary, set_keys binary, group long"
 _PROFILE = ("doc_id long, n_shingles long, set_key binary, matches int, reach int, "
-            "prefix array<long>, shingles array<long>")
+            "prefix array<long>, shingles binary")
 
 
 def similar_texts(docs: DataFrame, words: int = 5, min_percent: int = 80,
@@ -94,7 +95,7 @@ def _shingles(size: int, groups: int, shards: int, batches: Iterator[pa.RecordBa
         counts = np.array([len(x) for x in sets], np.int64)
         every, text = np.concatenate(sets), np.repeat(np.arange(len(ids)), counts)
         sums = np.array([(x.sum(), mixed(x).sum()) for x in sets], np.uint64).reshape(-1, 2)
-        rows = [(groups + shard, packed(ids[k]), None, packed(counts[k]), sums[k].tobytes())
+        rows = [(groups + shard, packed(ids[k]), None, packed(counts[k]), sums[k].tobytes(), None)
                 for shard, k in dealt(ids % shards)]
         # A shingle of more texts than COMMON in this slice alone is common: the rest needn't be counted.
         order = np.argsort(every, kind="stable")
@@ -104,14 +105,14 @@ def _shingles(size: int, groups: int, shards: int, batches: Iterator[pa.RecordBa
         group = (every >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(every), np.int64)
         code = (group << 32) | ((every << np.uint64(bits)) >> np.uint64(32)).astype(np.int64)
         counted, known = np.flatnonzero(~spare), np.flatnonzero(spare)
-        rows += [(g, packed(ids[text[k]]), code[k].astype(np.uint32).tobytes(), None, None)
+        rows += [(g, packed(ids[text[k]]), code[k].astype(np.uint32).tobytes(), None, None, None)
                  for g, k in ((g, counted[k]) for g, k in dealt(group[counted]))]
-        rows += [(groups + shard, packed(ids[text[k]]), code[k].tobytes(), np.full(len(k), COMMON + 1, np.uint8).tobytes(), None)
+        rows += [(groups + shard, packed(ids[text[k]]), code[k].tobytes(), np.full(len(k), COMMON + 1, np.uint8).tobytes(), None, None)
                  for shard, k in ((s, known[k]) for s, k in dealt(ids[text[known]] % shards))]
         yield pa.RecordBatch.from_pylist([dict(zip(_SCHEMA.names, r)) for r in rows], schema=_SCHEMA)
 
 
-_SCHEMA = pa.schema([("key", pa.int64())] + [(x, pa.binary()) for x in ("docs", "shingles", "counts", "set_keys")])
+_SCHEMA = pa.schema([("key", pa.int64())] + [(x, pa.binary()) for x in ("docs", "shingles", "counts", "set_keys")] + [("group", pa.int64())])
 
 
 def _counted(groups: int, shards: int, group: pa.Table) -> pa.Table:
@@ -132,7 +133,7 @@ def _counted(groups: int, shards: int, group: pa.Table) -> pa.Table:
         k = shared[k]
         k = k[np.argsort(docs[k], kind="stable")]
         rows.append({"key": shard, "docs": packed(docs[k]), "counts": count[k].tobytes(),
-                     "shingles": ((key << 32) | codes[k].astype(np.int64)).tobytes()})
+                     "shingles": codes[k].tobytes(), "group": key})
     return pa.Table.from_pylist(rows, schema=_SCHEMA)
 
 
@@ -143,7 +144,9 @@ def _profiles(percent: int, shard: pa.Table) -> pa.Table:
     ids, counts = joined([r["docs"] for r in sizes], np.int64), joined([r["counts"] for r in sizes], np.int64)
     keys = b"".join(r["set_keys"] for r in sizes)
     docs = joined([r["docs"] for r in parts], np.int64)
-    codes = np.frombuffer(b"".join(r["shingles"] for r in parts), np.int64)
+    codes = np.concatenate([np.zeros(0, np.int64)] + [
+        np.frombuffer(r["shingles"], np.int64) if r["group"] is None
+        else np.frombuffer(r["shingles"], np.uint32) | np.int64(r["group"] << 32) for r in parts])
     texts = np.frombuffer(b"".join(r["counts"] for r in parts), np.uint8)
     order = np.lexsort((codes, texts, docs))
     docs, codes, texts = docs[order], codes[order], texts[order]
@@ -159,11 +162,11 @@ def _profiles(percent: int, shard: pa.Table) -> pa.Table:
             # At most cost / m texts share m shingles of the prefix; each is a comparison of whole sets.
             fits = [m for m in MATCHES if reach + m - 1 <= len(shared)] or [1]
             m = min(fits, key=lambda m: cost[min(reach + m - 1, len(shared)) - 1] / m * len(shared) + m * COMMON)
-            row |= {"matches": m, "reach": reach, "prefix": shared[:reach + m - 1], "shingles": shared}
+            row |= {"matches": m, "reach": reach, "prefix": shared[:reach + m - 1], "shingles": packed(np.sort(shared))}
         out.append(row)
     return pa.Table.from_pylist(out, schema=pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("matches", pa.int32()),
-        ("reach", pa.int32()), ("prefix", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))]))
+        ("reach", pa.int32()), ("prefix", pa.list_(pa.int64())), ("shingles", pa.binary())]))
 
 
 def _families(texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -182,7 +185,7 @@ def _families(texts: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _links(texts: DataFrame, families: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links between similar texts of a family; enough of them to connect all that are connected."""
-    tasks = families.count() // BLOCK + 1
+    tasks = 4 * families.count() // BLOCK + 1
     part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     # A family of several parts meets in pairs of parts; small families share tasks.
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
@@ -199,16 +202,16 @@ def _links(texts: DataFrame, families: DataFrame, percent: int, scratch: Scratch
 def _compared(percent: int, task: pa.Table) -> pa.Table:
     task = task.take(np.lexsort((task.column("doc_id").to_numpy(), task.column("family").to_numpy())))
     ids, sizes, matches = (task.column(x).to_numpy() for x in ("doc_id", "n_shingles", "matches"))
-    prefixes, sets = task.column("prefix").combine_chunks(), task.column("shingles").combine_chunks()
+    prefixes, sets = task.column("prefix").to_numpy(), task.column("shingles")
     left, right = [], []
     for begin, end in zip(*runs(task.column("family").to_numpy())):
         asked, n = matches[begin:end], sizes[begin:end]
-        met = _shared(prefixes.slice(begin, end - begin)) >= np.minimum(asked[:, None], asked)
+        met = _shared(list(prefixes[begin:end])) >= np.minimum(asked[:, None], asked)
         np.fill_diagonal(met, False)
         live = np.flatnonzero(met.any(axis=1))
         if not len(live):
             continue
-        both, n, met = _shared(sets.slice(begin, end - begin).take(pa.array(live))), n[live], met[np.ix_(live, live)]
+        both, n, met = _shared([unpacked(sets[int(begin + k)].as_py()) for k in live]), n[live], met[np.ix_(live, live)]
         a, b = np.nonzero(met & (both * (100 + percent) >= percent * (n[:, None] + n)))
         root = components(len(live), a, b)
         apart = np.flatnonzero(root != np.arange(len(live)))
@@ -218,10 +221,10 @@ def _compared(percent: int, task: pa.Table) -> pa.Table:
                      "other_id": np.concatenate(right + [np.zeros(0, np.int64)])})
 
 
-def _shared(sets: pa.ListArray) -> np.ndarray:
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """How many members each two sets share."""
-    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
-    order = np.argsort(values := sets.flatten().to_numpy(), kind="stable")
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
     begin, end = runs(values[order])
     owner = owner[order]
     out = np.zeros((len(sets), len(sets)), np.float32)
@@ -230,8 +233,7 @@ def _shared(sets: pa.ListArray) -> np.ndarray:
         some = often[at:at + 1024]
         length = end[some] - begin[some]
         column = np.repeat(np.arange(len(some)), length)
-        row = owner[np.repeat(begin[some], length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)]
         has = np.zeros((len(sets), len(some)), np.float32)
-        has[row, column] = 1
+        has[owner[np.repeat(begin[some] - np.cumsum(length) + length, length) + np.arange(length.sum())], column] = 1
         out += has @ has.T
     return out
