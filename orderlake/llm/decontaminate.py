@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import runs, slices, text_bytes
+from orderlake.llm.arrays import slices, text_bytes
 
 Q = 8
 _BITS = 20
@@ -58,6 +58,7 @@ class Passages:
                 start = max(0, min(start, len(data) - length))
                 self.items.append(item)
                 self.texts.append(data[start:start + length])
+        self.longest = max(self.texts, key=len, default=b"")
         sizes = np.array([len(x) for x in self.texts], np.int64)
         self.edits = np.minimum((rate * sizes).astype(np.int64), (sizes - Q) // Q)
         self.needed = sizes - Q + 1 - self.edits * Q
@@ -88,7 +89,7 @@ def _short(grams: np.ndarray) -> np.ndarray:
 
 def _search(passages: Passages):
     lower = np.frombuffer(_LOWER, np.uint8)
-    span = max((len(x) for x in passages.texts), default=0)
+    span = len(passages.longest)
     least = int(passages.needed.min()) if len(passages.needed) else 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,30 +131,27 @@ def _matches(passages: Passages, data: np.ndarray, offsets: np.ndarray, grams: n
     """(text, passage, start, end, edits) of each passage's best match in a text."""
     begin, end = (np.searchsorted(passages.grams, grams[hits], side=s) for s in ("left", "right"))
     often = end - begin
-    at = np.repeat(hits, often)
     entry = np.repeat(begin - np.cumsum(often) + often, often) + np.arange(often.sum())
-    passage, diagonal = passages.owner[entry], at - passages.place[entry]
-    text = np.searchsorted(offsets, at, side="right") - 1
-    width = passages.edits[passage] + 1
+    passage = passages.owner[entry]
+    # Before the first byte there may be as many diagonals as a passage is long.
+    diagonal = np.repeat(hits, often) - passages.place[entry] + len(passages.longest)
+    # Bands of 2 * (e + 1) diagonals, each starting in the middle of the one before: a match fits one of them.
+    keys = (passage << 32) + diagonal // (passages.edits[passage] + 1)
+    halves, counts = np.unique(keys, return_counts=True)
+    both = np.zeros(len(halves), np.int64)
+    both[:-1] = np.where(np.diff(halves) == 1, counts[1:], 0)
+    enough = counts + both >= passages.needed[halves >> 32]
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    # Bands of 2 * width diagonals, each starting in the middle of the one before: any 2e + 1 fit one or two.
-    band = diagonal // width
-    keys = np.concatenate([(band << 1), ((band - 1) << 1)])
-    both_text, both_passage, both_place = np.tile(text, 2), np.tile(passage, 2), np.tile(passages.place[entry], 2)
-    order = np.lexsort((both_place, keys, both_passage, both_text))
-    same = (np.diff(both_text[order]) == 0) & (np.diff(both_passage[order]) == 0) & (np.diff(keys[order]) == 0)
-    group = np.concatenate([[0], np.cumsum(~same)]) if len(order) else np.zeros(0, np.int64)
-    fresh = np.concatenate([[True], ~(same & (np.diff(both_place[order]) == 0))]) if len(order) else np.zeros(0, bool)
-    for a, b in zip(*runs(group)):
-        k = order[a]
-        p, t = int(both_passage[k]), int(both_text[k])
-        if fresh[a:b].sum() < passages.needed[p]:
-            continue
-        e, start = int(passages.edits[p]), int(keys[k] >> 1) * int(passages.edits[p] + 1)
-        low, high = max(int(offsets[t]), start - e), min(int(offsets[t + 1]), start + 2 * e + 2 + len(passages.texts[p]) + e)
-        match = aligned(passages.texts[p], data[low:high].tobytes(), e, start - low)
-        if match and (key := (t, p)) and (key not in found or (match[2], low + match[0]) < (found[key][2], found[key][0])):
-            found[key] = (low + match[0], low + match[1], match[2])
+    for key in halves[enough]:
+        p = int(key >> 32)
+        e, passage_text = int(passages.edits[p]), passages.texts[p]
+        start = int(key & 0xFFFFFFFF) * (e + 1) - len(passages.longest)
+        stop = start + 2 * e + 2 + len(passage_text) + e
+        for t in range(*np.searchsorted(offsets, [max(0, start), stop], side="left").clip(1, len(offsets) - 1) - [1, 0]):
+            low, high = max(int(offsets[t]), start - e), min(int(offsets[t + 1]), stop)
+            match = aligned(passage_text, data[low:high].tobytes(), e, start - low) if high > low else None
+            if match and ((t, p) not in found or (match[2], low + match[0]) < (found[t, p][2], found[t, p][0])):
+                found[t, p] = (low + match[0], low + match[1], match[2])
     for (t, p), (a, b, edits) in found.items():
         yield t, p, a - int(offsets[t]), b - int(offsets[t]), edits
 
