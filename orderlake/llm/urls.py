@@ -108,10 +108,10 @@ def _threshold(held_out: DataFrame) -> float:
     good, bad = sum(r[1] for r in rows), sum(r[2] for r in rows)
     if not good or not bad:
         return 0.0
-    best, least, lost, caught = 1.0, rows[0][0], 0, 0
+    best, least, lost, caught, before = 1.0, rows[0][0], 0, 0, rows[0][0]
     for step, allowed, blocked in rows:
         error = lost / good + 1 - caught / bad
         if error < best:
-            best, least = error, step
-        lost, caught = lost + allowed, caught + blocked
+            best, least = error, (before + step + 1) / 2  # halfway between the scores it parts
+        lost, caught, before = lost + allowed, caught + blocked, step
     return least / 100
