@@ -42,7 +42,7 @@ def order_pricing(fact: DataFrame, products: DataFrame) -> DataFrame:
 def fulfilment(ordered_at: Column, status: Column, transit_days: Column) -> dict[str, Column]:
     """Shipped a day after ordering unless still PLACED; delivered ``transit_days`` later only
     when DELIVERED. Cancelled orders do get a shipping time."""
-    shipped = F.when(status != "PLACED", ordered_at + F.make_dt_interval(days=F.lit(1)))
+    shipped = F.when(~status.eqNullSafe("PLACED"), ordered_at + F.make_dt_interval(days=F.lit(1)))
     delivered = F.when(status == "DELIVERED", shipped + F.make_dt_interval(days=transit_days))
     return {"shipped_at": shipped, "delivered_at": delivered}
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import ISO_TIMESTAMP, ZONE_SUFFIX
 from ..session import materialize
-from ..sources.topics import spread
 from ..schemas import (BOOL, EVENT_SPECS, IGNORED, INT, INT_DIGITS, MONEY, MONEY_TYPE, PERCENT, PERCENT_TYPE,
                        TEXT, TIMESTAMP, TOPIC_TARGETS, TOPICS, EventSpec)
 
@@ -40,7 +39,10 @@ def _sql_text(value: str) -> str:
 
 
 _UTF8 = "coalesce(is_valid_utf8(cast(value AS string)), false)"
-_KEYS = f"CASE WHEN {_UTF8} THEN json_object_keys(cast(value AS string)) END"
+# A parser may stop after the first value. What follows it breaks one of two wrappers: an array
+# around the text, or an object with the text as its only value.
+_ALONE = "try_parse_json(concat('{\"v\":', cast(value AS string), '}')) IS NOT NULL"
+_KEYS = f"CASE WHEN {_UTF8} AND {_ALONE} THEN json_object_keys(cast(value AS string)) END"
 _INTS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 _ISO = _sql_text(ISO_TIMESTAMP)
 _ZONE = _sql_text(ZONE_SUFFIX)
@@ -52,7 +54,8 @@ def decode(envelope: DataFrame) -> DataFrame:
     ``parsed`` is true when the value is valid UTF-8 holding exactly one JSON object.
     """
     keyed = envelope.selectExpr("*", f"{_KEYS} AS _keys")
-    return (keyed.selectExpr("*", "CASE WHEN _keys IS NOT NULL THEN try_parse_json(cast(value AS string)) END AS _doc")
+    return (keyed.selectExpr("*", "CASE WHEN _keys IS NOT NULL THEN try_variant_get("
+                             "try_parse_json(concat('[', cast(value AS string), ']')), '$[0]', 'variant') END AS _doc")
             .selectExpr("*", "_doc IS NOT NULL AS parsed"))
 
 
@@ -80,7 +83,11 @@ def _typed_raw(f) -> str:
     if f.kind == BOOL:
         return f"CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') END"
     numeric_text = f"({t} = 'STRING' AND try_cast(try_variant_get({v}, '$', 'string') AS double) IS NOT NULL)"
-    return f"CASE WHEN {_number(t)} OR {numeric_text} THEN try_variant_get({v}, '$', '{_WIDE_DECIMAL}') END"
+    value = f"try_variant_get({v}, '$', '{_WIDE_DECIMAL}')"
+    # Text of a number too large to read stands for one that no column holds.
+    too_large = f"abs(try_cast(try_variant_get({v}, '$', 'string') AS double)) BETWEEN 1e15 AND 1e300"
+    return (f"CASE WHEN {_number(t)} THEN {value} WHEN {numeric_text} THEN "
+            f"coalesce({value}, CASE WHEN {too_large} THEN cast(1e15 AS {_WIDE_DECIMAL}) END) END")
 
 
 def _well_formed(v: str) -> str:
@@ -162,8 +169,8 @@ def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
     struct = "struct<" + ",".join(f"{f.name}:variant" for f in fields) + ">"
     # One parse per message: the payload becomes a VARIANT, and an object-to-struct cast gives each
     # field (null when the payload is not a JSON object).
-    doc = f"CASE WHEN {_UTF8} THEN try_parse_json(cast(value AS string)) END"
-    decoded = (spread(envelope).selectExpr(*base, f"try_variant_get({doc}, '$', '{struct}') AS _f")
+    doc = f"CASE WHEN {_UTF8} AND {_ALONE} THEN try_parse_json(concat('[', cast(value AS string), ']')) END"
+    decoded = (envelope.selectExpr(*base, f"try_variant_get({doc}, '$[0]', '{struct}') AS _f")
                .selectExpr(*base, "_f", "_f IS NOT NULL AS parsed"))
     typed = decoded.selectExpr(*base, "parsed", "_f",
                                *[f"schema_of_variant(_f.{f.name}) AS _t_{f.name}" for f in fields])

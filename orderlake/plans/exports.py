@@ -28,8 +28,14 @@ CATEGORY_BRAND_SCHEMA = T.StructType([
     T.StructField("returned", T.LongType()),
 ])
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+# Text survives unchanged: blanks at its ends, quotes (doubled), backslashes and line breaks.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "nullValue": "", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# What the reader gives for empty text, apart from null: no text holds it.
+EMPTY = "\ufdd0"
+# A file with line breaks in its text is read by one task.
+MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def write_extract(df: DataFrame, path: str, fmt: str = "csv") -> int:
@@ -38,7 +44,7 @@ def write_extract(df: DataFrame, path: str, fmt: str = "csv") -> int:
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        writer.options(**CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
     else:
         writer.parquet(path)
     return int(obs.get["rows"])
@@ -49,9 +55,11 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
     otherwise types are inferred."""
     if fmt != "csv":
         return spark.read.parquet(path)
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.withColumns({f.name: F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name))
+                             for f in rows.schema if isinstance(f.dataType, T.StringType)})
 
 
 def csv_extract_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

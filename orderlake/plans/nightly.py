@@ -35,10 +35,19 @@ class QualityGateFailed(RuntimeError):
 
 
 def fresh_daily_sales(wh: Warehouse, days: list[dt.date]) -> DataFrame:
-    """The daily aggregate computed from the warehouse for the given days only."""
+    """The daily aggregate computed from the warehouse for the given days only.
+
+    The calendar key decides which day a fact counts for. Loaded facts are partitioned by order
+    date, which agrees with it where it is known, so other dates' partitions aren't read.
+    """
     day_values = [F.lit(d) for d in days]
     calendar = wh.table("dim_time").where(F.col("full_date").isin(*day_values))
-    fact = wh.table("fact_orders").where(F.col("order_date").isin(*day_values))
+    given, loaded = wh.snapshot("fact_orders"), wh.appended("fact_orders")
+    if loaded is None:
+        fact = wh.table("fact_orders")
+    else:
+        fact = loaded.where(F.col("order_date").isin(*day_values) | F.col("order_date").isNull())
+        fact = fact if given is None else given.unionByName(fact)
     return reports.daily_sales(fact, calendar, wh.table("dim_products"), wh.table("dim_locations"))
 
 

@@ -63,18 +63,3 @@ def write_kafka(envelope: DataFrame, bootstrap_servers: str) -> None:
     """Publish envelope rows (topic, key, value) to Kafka; needs the spark-sql-kafka package."""
     (envelope.select("topic", "key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it arrived in fewer partitions than that.
-
-    Per-message decoding is CPU-bound; a small dump stored as one Parquet row group would
-    otherwise be decoded by a single task. Large inputs already split into many partitions and
-    pass through unchanged, so this adds no shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -57,7 +57,8 @@ class Warehouse:
         return self._read(f"{self.root}/{name}", name)
 
     def _adopted(self, name: str) -> bool:
-        return name == AGGREGATE and self.appended(name) is not None
+        """Whether the root holds the aggregate: its folder counts once a whole write has ended there."""
+        return name == AGGREGATE and bool(self.root) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a logical table (snapshot plus appended rows)."""
@@ -66,7 +67,7 @@ class Warehouse:
             base = self.snapshot(name)
             if base is not None:
                 parts.append(base)
-        extra = self.appended(name)
+        extra = self.appended(name) if name != AGGREGATE or self._adopted(name) else None
         if extra is not None:
             parts.append(extra)
         if not parts:
@@ -111,10 +112,11 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet "
                        f"PARTITIONED BY (sale_date) LOCATION '{location}'")
         if not adopted:
+            # Overwriting makes up for a copy that was broken off.
             base = self.snapshot(AGGREGATE)
-            if base is not None:
-                conform_to(base, AGGREGATE).select(*[c for c in schema.fieldNames() if c != "sale_date"],
-                                                   "sale_date").write.insertInto(table_name)
+            base = self.spark.createDataFrame([], schema) if base is None else conform_to(base, AGGREGATE)
+            base.select(*[c for c in schema.fieldNames() if c != "sale_date"], "sale_date").write.insertInto(
+                table_name, overwrite=True)
         if path_exists(self.spark, location):
             self.spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
         return table_name

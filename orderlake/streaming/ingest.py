@@ -19,8 +19,7 @@ from ..operators import reports
 from ..operators.events import valid_events
 from ..schemas import ORDER_EVENT
 from ..plans.ingest import LOAD_TABLES, ingest, open_warehouse, run_time, summary
-from ..plans.nightly import AGG_COLUMNS, refresh_dates, refresh_days
-from ..session import new_work_dir
+from ..plans.nightly import AGG_COLUMNS, refresh_dates
 from ..sources.topics import read_envelope_stream
 from ..sources.warehouse import Warehouse
 
@@ -92,15 +91,15 @@ def stream_daily_sales_upkeep(spark: SparkSession, source_dir: str, warehouse_ro
     """Ingest the topics as a stream and keep the daily aggregate current for every day a batch
     touches (late orders included); returns the aggregate's measures afterwards.
 
-    The aggregate is first computed for all days of the current fact; each batch then replaces
+    The aggregate is first brought up to date for all stored days and all days with facts; each batch then replaces
     only the date partitions of the facts it added.
     """
     now = run_time(now)
     wh = open_warehouse(spark, source_dir, warehouse_root, "stream_daily_sales_upkeep")
     table = wh.ensure_aggregate()
-    bounds = wh.table("fact_orders").agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
-    if bounds["lo"] is not None:
-        refresh_days(wh, bounds["lo"], bounds["hi"], now)
+    ordered = wh.table("dim_time").join(wh.table("fact_orders").select("time_id"), "time_id", "left_semi")
+    stored = spark.table(table).select("sale_date")
+    refresh_dates(wh, stored.unionByName(ordered.select(F.col("full_date").alias("sale_date"))), now)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         result = ingest(batch, wh, now)
@@ -121,7 +120,3 @@ def fresh_daily_sales(wh: Warehouse) -> DataFrame:
     """The daily aggregate computed from scratch over the warehouse (for comparison)."""
     return reports.daily_sales(wh.table("fact_orders"), wh.table("dim_time"), wh.table("dim_products"),
                                wh.table("dim_locations"))
-
-
-def default_checkpoint(spark: SparkSession, name: str) -> str:
-    return new_work_dir(spark, name)
