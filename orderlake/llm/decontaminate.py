@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import slices, text_bytes
+from orderlake.llm.storage import with_small_batches
 
 Q = 8
 _BITS = 20
@@ -37,7 +38,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edit_rate: float =
     items = benchmark.where("item_id is not null and octet_length(text) >= 32").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // benchmark_bytes + 1
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = with_small_batches(docs).where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = None
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import (Words, components, dealt, joined, mixed, packed, prime_from, runs, slices, unpacked,
                                   window_hashes, window_starts)
 from orderlake.llm.graph import connected_components
-from orderlake.llm.storage import Scratch
+from orderlake.llm.storage import Scratch, with_small_batches
 
 # Shingles in more texts than this all count as common, whatever their number.
 COMMON = 16
@@ -46,7 +46,7 @@ def similar_texts(docs: DataFrame, words: int = 5, min_percent: int = 80,
 
     Nothing is capped: large families are dealt to more tasks, never cut.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    docs = with_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     scratch = Scratch(docs.sparkSession, "similar")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 << int(size // (6 * shingles_per_group)).bit_length()

@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.session import new_work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def with_small_batches(frame: DataFrame, rows: int = 1000) -> DataFrame:
+    """The same frame, its session set to hand Python at most ``rows`` rows at once.
+
+    Rows here hold whole texts. Spark's default of 10,000 would take tens of megabytes for each
+    task, in its executor and again in Python.
+    """
+    conf = frame.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= rows:
+        conf.set(BATCH_ROWS, str(rows))
+    return frame
+
+
 class Scratch:
     """Tables that one run writes under the shared checkpoint folder.
 

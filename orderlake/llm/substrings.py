@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (Words, dealt, joined, packed, prime_from, runs, slices, window_hashes,
                                   window_starts)
-from orderlake.llm.storage import Scratch
+from orderlake.llm.storage import Scratch, with_small_batches
 
 # A suffix's place in the tree's order: one byte from each of its leading words.
 PREFIX_WORDS = 6
@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20,
     Null or empty text: no words, empty kept_text. Rows without a doc_id are left out. Rows that
     repeat a doc_id keep what starts at the same word in each of them.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    docs = with_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     scratch = Scratch(docs.sparkSession, "passages")
     sample = scratch.write(docs.mapInArrow(partial(_sampled_prefixes, min_words), "prefix double"), "prefixes")
     groups = sample.count() * SAMPLED // suffixes_per_group + 1

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import with_small_batches
+
 # How byte-level vocabularies of this kind split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -52,7 +54,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             n = [count(x) if x else 0 for x in batch.column("text").to_pylist()]
             yield batch.drop_columns(["text"]).append_column("n_tokens", pa.array(n, pa.int64()))
 
-    kept = docs.select("doc_id", "text")
+    kept = with_small_batches(docs).select("doc_id", "text")
     return kept.mapInArrow(counted, "doc_id long, n_tokens long")
 
 
@@ -136,7 +138,7 @@ def count_with_edits(docs: DataFrame, edits: Callable[[str], list[tuple[int, int
             names = ["doc_id", "n_tokens", "n_edits", "n_tokens_after", "encoded_again", "text", "chars", "tokens"]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return with_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         counted, "doc_id long, n_tokens long, n_edits long, n_tokens_after long, encoded_again long, text string, "
         "chars array<long>, tokens array<long>")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from orderlake.llm.storage import Scratch
+from orderlake.llm.storage import Scratch, with_small_batches
 
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
 # Word classes of the grammar besides insults, which are learned: English, German, French, Spanish.
@@ -92,7 +92,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> Model:
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # Bounded by max_rows: two short columns.
-    texts = scratch.write(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled")
+    texts = scratch.write(with_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
@@ -152,4 +152,4 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             scores = pa.array([model.score(x) for x in batch.column("text").to_pylist()], pa.float64())
             yield batch.append_column("score", scores)
 
-    return docs.mapInArrow(scored, schema)
+    return with_small_batches(docs).mapInArrow(scored, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import slices
-from orderlake.llm.storage import Scratch
+from orderlake.llm.storage import Scratch, with_small_batches
 
 # The seekable format: a skippable frame at the end lists every frame's compressed and plain size.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -45,7 +45,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 1000, fram
     """
     scratch = Scratch(pages.sparkSession, "archives")
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("payload"))
+    pages = with_small_batches(pages).where("page_id is not null").select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("payload"))
     digests = pages.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
     large = digests.where(F.col("size") >= revisit_from)
     last = scratch.write(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
