@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.storage import Scratch
+
 _BINS = "capacity int, used int, pieces array<struct<doc_id: long, start: long, n_tokens: int>>"
 
 
@@ -30,6 +32,7 @@ def pack_sequences(lengths: DataFrame, capacities: Sequence[int] = (2048, 4096,
     """
     capacities = sorted(set(capacities))
     rows = lengths.where("doc_id is not null and n_tokens > 0").select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long"))
+    rows = Scratch(lengths.sparkSession, "packing").write(rows, "lengths")  # counting tokens once
     groups = rows.count() // pieces_per_group + 1
 
     def packed(group: pa.Table) -> pa.Table:
