@@ -62,6 +62,15 @@ def reject_counts(reject_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.count_distinct("key").alias("distinct_keys"))
 
 
+def rejects_by_day(reject_rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Refused messages per topic, reason and UTC publish day, beside all messages of that topic and day."""
+    dated = messages.select("topic", "partition", "offset", F.to_date(utc_wall_time(F.col("timestamp"))).alias("publish_day"))
+    refused = (reject_rows.select("topic", "partition", "offset", "reason").join(dated.distinct(), ["topic", "partition", "offset"])
+               .groupBy("topic", "reason", "publish_day").agg(F.count(F.lit(1)).alias("messages")))
+    every = dated.groupBy("topic", "publish_day").agg(F.count(F.lit(1)).alias("topic_messages"))
+    return refused.join(every, ["topic", "publish_day"]).select("topic", "reason", "publish_day", "messages", "topic_messages")
+
+
 def first_valid_orders(staged: DataFrame) -> DataFrame:
     """Each order UUID's first valid message by arrival, with its publish time."""
     orders = valid_events(staged, ORDER_EVENT).select(

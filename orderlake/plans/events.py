@@ -50,6 +50,11 @@ def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.reject_counts(rejected_messages(spark, source_dir))
 
 
+def rejects_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refused messages per topic, reason and publish day, to spot a producer that starts sending bad payloads."""
+    return audits.rejects_by_day(rejected_messages(spark, source_dir), read_topic_dumps(spark, source_dir, events.CONFORMED_TOPICS))
+
+
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid order messages whose customer (first) or product is unknown."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
