@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import days_between, utc_wall_time
-from ..schemas import CUSTOMER_EVENT, EVENT_SPECS, ORDER_EVENT
+from ..schemas import CUSTOMER_EVENT, ORDER_EVENT
 from .dedup import first_by_arrival
 from .events import rejected_events, valid_events
 from .loads import CUSTOMER_ATTRS, orphan_orders
@@ -74,7 +74,8 @@ def rejects_by_day(reject_rows: DataFrame, messages: DataFrame) -> DataFrame:
 def first_valid_orders(staged: DataFrame) -> DataFrame:
     """Each order UUID's first valid message by arrival, with its publish time."""
     orders = valid_events(staged, ORDER_EVENT).select(
-        "partition", "offset", "order_uuid", "ordered_at", "final_amount", "timestamp")
+        "partition", "offset", "order_uuid", "ordered_at", "final_amount", "timestamp", "customer_uuid", "order_status",
+        "delivery_days")
     return first_by_arrival(orders.where(F.col("order_uuid").isNotNull()), "order_uuid")
 
 
@@ -123,7 +124,3 @@ def attribute_conflicts(staged: DataFrame) -> DataFrame:
             .where(F.col("variants") > 1)
             .select("customer_uuid", "events", "variants", F.col("_first.t").alias("first_tier"),
                     F.col("_last.t").alias("last_tier")))
-
-
-def required_fields(topic: str) -> list[str]:
-    return EVENT_SPECS[topic].required

@@ -27,7 +27,6 @@ OVERFLOW = "overflow"
 BAD_TIMESTAMP = "bad_timestamp"
 REASONS = (MALFORMED, MISSING_FIELD, NULL_KEY, BAD_TYPE, TOO_LONG, OVERFLOW, BAD_TIMESTAMP)
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _WIDE_DECIMAL = "decimal(38,18)"
 
 ENVELOPE_KEYS = ["topic", "partition", "offset"]

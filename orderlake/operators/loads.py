@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_columns
 from ..schemas import CUSTOMER_EVENT, ORDER_EVENT, PRODUCT_EVENT
-from .dedup import first_by_arrival, new_rows
+from ..session import materialize
+from .dedup import first_by_arrival, named_by, new_rows
 from .events import valid_events
 from .keys import assign_keys, max_id
 
@@ -63,7 +64,7 @@ def tag_orphans(orders: DataFrame, known_customers: DataFrame, known_products: D
     """Add ``orphan_reason``: unknown_customer, else unknown_product, else null.
 
     Matching is exact text; a null UUID is never known. Both lookups are joins against distinct
-    key sets, so an order is never duplicated; a hot customer is split by adaptive skew handling.
+    key sets, so an order is never duplicated.
     """
     kc = known_customers.select(F.col("customer_uuid").alias("_kc"))
     kp = known_products.select(F.col("product_uuid").alias("_kp"))
@@ -133,17 +134,38 @@ def load_locations(new_facts: DataFrame, existing: DataFrame) -> DataFrame:
                         "region", F.lit(None).cast("string").alias("postal_code"))
 
 
-def _unique_ids(dim: DataFrame, uuid_col: str, id_col: str) -> DataFrame:
-    return dim.where(F.col(uuid_col).isNotNull()).groupBy(uuid_col).agg(F.min(id_col).alias(id_col))
+def ids_named_by(dim: DataFrame, rows: DataFrame, uuid_col: str, id_col: str) -> DataFrame:
+    """``uuid_col, id_col`` for the UUIDs in ``rows`` that the dimension holds: the smallest id of each."""
+    return named_by(dim.select(uuid_col, id_col), rows, uuid_col).groupBy(uuid_col).agg(F.min(id_col).alias(id_col))
 
 
-def resolve_fact_keys(new_facts: DataFrame, customers: DataFrame, products: DataFrame,
-                      locations: DataFrame) -> DataFrame:
-    """Attach customer, product and location ids to new facts (by UUIDs and the location triple)."""
-    facts = (new_facts.join(_unique_ids(customers, "customer_uuid", "customer_id"), "customer_uuid", "left")
-             .join(_unique_ids(products, "product_uuid", "product_id"), "product_uuid", "left"))
-    locs = location_keys(locations)
-    renamed = locs.select(*[F.col(c).alias(f"_l_{c}") for c in LOCATION_ATTRS], "location_id")
+def with_entity_ids(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders with ``customer_id``, ``product_id`` and ``orphan_reason`` (null where both are known).
+
+    The ids that the orders name are written first. Joined as plain tables they are broadcast while
+    small; beyond that, adaptive execution can split a customer or product that holds many orders.
+    """
+    who = materialize(ids_named_by(customers, orders, "customer_uuid", "customer_id"), "customer-ids")
+    what = materialize(ids_named_by(products, orders, "product_uuid", "product_id"), "product-ids")
+    reason = (F.when(F.col("customer_id").isNull(), F.lit(UNKNOWN_CUSTOMER))
+              .when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT)))
+    return (orders.join(who, "customer_uuid", "left").join(what, "product_uuid", "left")
+            .withColumn("orphan_reason", reason))
+
+
+def dated_facts(loadable: DataFrame, calendar: DataFrame, existing_facts: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The first loadable message of each order that the fact lacks, with time id and new order id."""
+    cols = ["partition", "offset"] + [f.name for f in ORDER_EVENT.fields] + ["customer_id", "product_id"]
+    firsts = first_by_arrival(new_rows(loadable.select(*cols), existing_facts, "order_uuid"), "order_uuid")
+    timed = resolve_time(firsts.withColumn("order_date", F.to_date("ordered_at")), calendar)
+    keyed = assign_keys(timed.drop("partition", "offset"), "order_id", ["order_uuid"], max_id(existing_facts, "order_id"))
+    return keyed.withColumn("ingested_at", load_time(now))
+
+
+def with_location_ids(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Attach the location id of each fact's (city, country, region), nulls being equal."""
+    ids = materialize(location_keys(named_by(locations, facts, LOCATION_ATTRS, null_safe=True)), "location-ids")
+    renamed = ids.select(*[F.col(c).alias(f"_l_{c}") for c in LOCATION_ATTRS], "location_id")
     cond = facts["city"].eqNullSafe(renamed["_l_city"])
     for c in LOCATION_ATTRS[1:]:
         cond = cond & facts[c].eqNullSafe(renamed[f"_l_{c}"])

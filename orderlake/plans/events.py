@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import audits, deliveries, events, loads
 from ..operators.dedup import new_rows
 from ..schemas import ORDER_EVENT
+from ..session import new_work_dir
 from ..sources.topics import read_topic_dumps
 from ..sources.warehouse import Warehouse
 
@@ -110,3 +111,11 @@ def delivery_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, snapshot_dir=source_dir)
     updates = deliveries.usable_updates(read_topic_dumps(spark, source_dir, ["ecom.deliveries"]))
     return deliveries.sla_breaches(updates, wh.table("fact_orders"))
+
+
+def apply_delivery_updates(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the fact anew with statuses and times from the delivery topic; returns what can change."""
+    updates = deliveries.usable_updates(read_topic_dumps(spark, source_dir, ["ecom.deliveries"]))
+    updated = Warehouse(spark, root=warehouse_root or new_work_dir(spark, "apply_delivery_updates"))
+    updated.append("fact_orders", deliveries.updated_facts(updates, Warehouse(spark, snapshot_dir=source_dir).table("fact_orders")))
+    return updated.table("fact_orders").select("order_id", "order_uuid", "order_status", "shipped_at", "delivered_at")

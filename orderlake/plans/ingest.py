@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..operators import audits, events, loads
 from ..operators.dedup import new_rows
-from ..session import ensure_checkpoint_dir, new_work_dir
+from ..schemas import ORDER_EVENT
+from ..session import ensure_checkpoint_dir, materialize, new_work_dir, temporary_tables
 from ..sources.topics import read_topic_dumps
 from ..sources.warehouse import Warehouse
 
@@ -42,12 +43,12 @@ class IngestResult:
 def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime) -> IngestResult:
     """Load one batch of envelope rows into the warehouse and return what each table gained.
 
-    Order of writes: customers, products, locations, facts, rejects. Orders are checked against
-    the customers and products known after this batch's dimensions are in, so an order whose
-    customer first appears in the same batch is loaded, not refused.
+    Order of writes: customers, products, locations, facts, pending orders, rejects. Orders are checked
+    against the customers and products known after this batch's dimensions are in. Those that name an
+    unknown one wait in ``pending_orders``, and every later load tries them again; until then they
+    count as refused (see :func:`refused`). So the outcome doesn't depend on how messages are batched.
     """
-    spark = envelope.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(envelope.sparkSession)
     staged = events.stage(envelope)
 
     counts = {}
@@ -58,25 +59,40 @@ def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime) -> IngestResult
     counts["dim_products"] = products.count()
     wh.append("dim_products", products)
 
-    dim_customers, dim_products = wh.table("dim_customers"), wh.table("dim_products")
-    new_facts = loads.new_fact_rows(staged, dim_customers, dim_products, wh.table("dim_time"),
-                                    wh.table("fact_orders"), now)
+    arrived = events.valid_events(staged, ORDER_EVENT).withColumn("_waited", F.lit(False))
+    waiting = new_rows(wh.table("pending_orders"), wh.table("fact_orders"), "order_uuid").withColumn("_waited", F.lit(True))
+    tagged = loads.with_entity_ids(arrived.unionByName(waiting), wh.table("dim_customers"), wh.table("dim_products"))
+    tagged = materialize(tagged.where("not _waited or orphan_reason is null"), "orders")
+
+    new_facts = loads.dated_facts(tagged.where("orphan_reason is null"), wh.table("dim_time"), wh.table("fact_orders"), now)
     locations = loads.load_locations(new_facts, wh.table("dim_locations"))
     counts["dim_locations"] = locations.count()
     wh.append("dim_locations", locations)
 
-    # New facts carry ids fixed before any fact is written, so this stays the same after the append.
-    facts = loads.resolve_fact_keys(new_facts, dim_customers, dim_products, wh.table("dim_locations"))
+    # Written before the append, so that its ids and rows stay the same after it.
+    facts = materialize(loads.with_location_ids(new_facts, wh.table("dim_locations")), "facts")
     counts["fact_orders"] = facts.count()
     wh.append("fact_orders", facts)
 
-    refused = new_rows(audits.rejects(staged, dim_customers, dim_products), wh.table("rejects"),
-                       ["topic", "partition", "offset"])
-    counts["rejects"] = refused.count()
-    wh.append("rejects", refused)
+    place = ["topic", "partition", "offset"]
+    orphans = materialize(new_rows(tagged.where("orphan_reason is not null"), wh.table("pending_orders"), place), "orphans")
+    invalid = materialize(new_rows(events.rejected_events(staged), wh.table("rejects"), place), "refused")
+    counts["rejects"] = orphans.count() + invalid.count()
+    wh.append("pending_orders", orphans)
+    wh.append("rejects", invalid)
     return IngestResult(staged, customers, products, locations, facts, counts)
 
 
+def refused(wh: Warehouse) -> DataFrame:
+    """Every message that the warehouse's loads refused, with its reason.
+
+    Messages that fail validation are stored as rejects; orders count while their customer or product is unknown.
+    """
+    orphans = loads.with_entity_ids(wh.table("pending_orders"), wh.table("dim_customers"), wh.table("dim_products"))
+    orphans = orphans.where("orphan_reason is not null").withColumn("reason", F.col("orphan_reason"))
+    return wh.table("rejects").unionByName(orphans.select(*audits.REJECT_COLUMNS))
+
+
 def summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """``table_name, rows_added`` for the five load targets."""
     rows = [(t, int(counts.get(t, 0))) for t in LOAD_TABLES]
@@ -101,7 +117,8 @@ def batch_ingest(spark: SparkSession, source_dir: str, warehouse_root: str | Non
                  now: dt.datetime | None = None) -> DataFrame:
     """Load the four topic dumps once; returns the rows each warehouse table gained."""
     wh = open_warehouse(spark, source_dir, warehouse_root, "batch_ingest")
-    result = ingest(read_topic_dumps(spark, source_dir), wh, run_time(now))
+    with temporary_tables(spark):
+        result = ingest(read_topic_dumps(spark, source_dir), wh, run_time(now))
     return summary(spark, result.counts)
 
 

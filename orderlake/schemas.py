@@ -224,6 +224,12 @@ REJECTS = T.StructType([
 
 # Logical warehouse tables: schema, natural key, partition column, and the name of the
 # table in a warehouse snapshot folder.
+# Valid orders whose customer or product was unknown when they arrived: the message and its typed fields.
+_LOADED_AS = {TEXT: T.StringType(), INT: T.IntegerType(), BOOL: T.BooleanType(), MONEY: MONEY_TYPE,
+              PERCENT: PERCENT_TYPE, TIMESTAMP: T.TimestampNTZType()}
+PENDING_ORDERS = T.StructType(ENVELOPE.fields + [
+    T.StructField(f.name, _LOADED_AS[f.kind]) for f in ORDER_EVENT.fields if f.kind != IGNORED])
+
 TABLES = {
     "dim_customers": (DIM_CUSTOMERS, None, "wh_customers"),
     "dim_products": (DIM_PRODUCTS, None, "wh_products"),
@@ -232,6 +238,7 @@ TABLES = {
     "fact_orders": (FACT_ORDERS, "order_date", "wh_orders"),
     "agg_daily_sales": (AGG_DAILY_SALES, "sale_date", "wh_daily_sales"),
     "rejects": (REJECTS, "topic", None),
+    "pending_orders": (PENDING_ORDERS, None, None),
 }
 
 # Topic dumps in a snapshot folder.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from contextlib import contextmanager
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,26 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/orderlake-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete, when the block ends, the folders that :func:`materialize` wrote within it.
+
+    For jobs that leave nothing behind but their target tables, such as a stream's micro-batches.
+    """
+    paths: list[str] = []
+    token = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the shared checkpoint root and return it read back.
 
@@ -82,6 +103,8 @@ def materialize(df, label: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
+    if (paths := _written.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from ..operators import reports
 from ..operators.events import valid_events
 from ..schemas import ORDER_EVENT
-from ..plans.ingest import LOAD_TABLES, ingest, open_warehouse, run_time, summary
+from ..plans.ingest import LOAD_TABLES, ingest, open_warehouse, refused, run_time, summary
 from ..plans.nightly import AGG_COLUMNS, refresh_dates
+from ..session import temporary_tables
 from ..sources.topics import read_envelope_stream
 from ..sources.warehouse import Warehouse
 
@@ -35,7 +36,8 @@ def start_ingest(events: DataFrame, wh: Warehouse, checkpoint: str, now: dt.date
     """Start the ingest stream over streaming envelope rows; returns the StreamingQuery."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest(batch, wh, run_time(now))
+        with temporary_tables(batch.sparkSession):
+            ingest(batch, wh, run_time(now))
 
     writer = events.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
@@ -44,8 +46,9 @@ def start_ingest(events: DataFrame, wh: Warehouse, checkpoint: str, now: dt.date
 
 def added_rows(wh: Warehouse) -> dict[str, int]:
     """Rows each load target holds under the warehouse root (what this root's loads added)."""
-    counts = {}
-    for table in LOAD_TABLES:
+    with temporary_tables(wh.spark):
+        counts = {"rejects": refused(wh).count()}
+    for table in LOAD_TABLES[:-1]:
         extra = wh.appended(table)
         counts[table] = 0 if extra is None else extra.count()
     return counts
@@ -70,7 +73,7 @@ def stream_rejects(spark: SparkSession, source_dir: str, warehouse_root: str | N
     wh = open_warehouse(spark, source_dir, warehouse_root, "stream_rejects")
     start_ingest(read_envelope_stream(spark, topic_stream_path(source_dir)), wh,
                  f"{wh.root}/_checkpoints/ingest", now).awaitTermination()
-    return wh.table("rejects")
+    return refused(wh)
 
 
 def stream_replay_dedup(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
@@ -102,13 +105,15 @@ def stream_daily_sales_upkeep(spark: SparkSession, source_dir: str, warehouse_ro
     refresh_dates(wh, stored.unionByName(ordered.select(F.col("full_date").alias("sale_date"))), now)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        result = ingest(batch, wh, now)
-        # Every date of a valid order in the batch, loaded now or by an earlier attempt of the
-        # same batch, so a replay after a failure still refreshes the days it touched.
-        orders = valid_events(result.staged, ORDER_EVENT)
-        touched = (orders.where(F.col("ordered_at").isNotNull())
-                   .select(F.to_date("ordered_at").alias("sale_date")).distinct())
-        refresh_dates(wh, touched, now)
+        # Every date of a valid order in the batch or waiting before it, loaded now or by an earlier
+        # attempt of the same batch, so a replay after a failure still refreshes the days it touched.
+        with temporary_tables(batch.sparkSession):
+            result = ingest(batch, wh, now)
+            orders = valid_events(result.staged, ORDER_EVENT).select("ordered_at").unionByName(
+                wh.table("pending_orders").select("ordered_at"))
+            touched = (orders.where(F.col("ordered_at").isNotNull())
+                       .select(F.to_date("ordered_at").alias("sale_date")).distinct())
+            refresh_dates(wh, touched, now)
 
     events = read_envelope_stream(spark, topic_stream_path(source_dir))
     (events.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{wh.root}/_checkpoints/upkeep")

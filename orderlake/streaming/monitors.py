@@ -1,34 +1,26 @@
 """Streaming monitors over the order and delivery topics.
 
-* The order monitor keeps two state tables with ``foreachBatch``: messages per publish hour and
-  each order's first valid message. Hourly volume and late-order flags are read from them. Both
-  tables are written idempotently per batch id, so a replayed batch never counts twice.
-* The status tracker keeps each order's delivery updates in Spark's keyed state store
-  (``applyInPandasWithState``, no timeout: the state is unbounded) and emits the order's
-  current latest status whenever an update arrives.
+Each monitor appends what a micro-batch adds to tables under its root, with ``foreachBatch``: messages
+per publish hour, each order's first valid message of the batch, and delivery updates. Reading the
+tables picks the earliest message over all batches, so a result depends neither on how the topic is
+split into batches nor on restarts, and a batch written twice counts once.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators import audits, events
+from ..functions.timestamps import utc_wall_time
+from ..operators import audits, deliveries, events
+from ..operators.dedup import first_by_arrival
 from ..schemas import DELIVERIES_TOPIC, ORDER_EVENT, SUM_TYPE
-from ..session import new_work_dir, path_exists
+from ..session import new_work_dir, path_exists, temporary_tables
 from ..sources.topics import read_envelope_stream
 from .ingest import topic_stream_path
 
-# The keyed-state function runs in Python workers; ship it by value so that executors need only
-# pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HOUR = "1 hour"
 
 
@@ -38,47 +30,62 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path)
 
 
-FIRSTS_SCHEMA = ("order_uuid string, partition int, offset long, published_at timestamp, "
-                 "ordered_at timestamp_ntz, final_amount decimal(10,2), batch_id long")
-HOURLY_SCHEMA = "window_start timestamp, messages long, batch_id long"
+FIRSTS_SCHEMA = ("order_uuid string, partition int, offset long, timestamp timestamp, ordered_at timestamp_ntz, "
+                 "final_amount decimal(10,2), customer_uuid string, order_status string, delivery_days int")
+HOURLY_SCHEMA = "window_start timestamp, messages long, last_published timestamp, batch_id long"
+UPDATES_SCHEMA = ("partition int, offset long, delivery_uuid string, order_uuid string, status string, carrier string, "
+                  "updated_at timestamp_ntz")
+CLOSED = ("DELIVERED", "CANCELLED", "RETURNED")
 
 
-def track_orders(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Fold one micro-batch of order messages into the monitor's state tables."""
-    spark = batch.sparkSession
-    hourly_path, firsts_path = f"{root}/hourly_messages", f"{root}/order_firsts"
+def _count_messages(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Add a batch's messages per publish hour, unless an earlier attempt did."""
     hourly = (batch.groupBy(F.window("timestamp", HOUR).start.alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("messages")).withColumn("batch_id", F.lit(batch_id).cast("long")))
-    done = _read(spark, hourly_path, HOURLY_SCHEMA)
+              .agg(F.count(F.lit(1)).alias("messages"), F.max("timestamp").alias("last_published"))
+              .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    done = _read(batch.sparkSession, path, HOURLY_SCHEMA)
     if done is not None:
         hourly = hourly.join(done.where(F.col("batch_id") == batch_id), ["window_start", "batch_id"], "left_anti")
-    hourly.write.mode("append").parquet(hourly_path)
+    hourly.write.mode("append").parquet(path)
+
 
-    staged = events.stage(batch, [ORDER_EVENT.topic])
-    firsts = audits.first_valid_orders(staged).select(
-        "order_uuid", "partition", "offset", F.col("timestamp").alias("published_at"), "ordered_at",
-        "final_amount", F.lit(batch_id).cast("long").alias("batch_id"))
-    seen = _read(spark, firsts_path, FIRSTS_SCHEMA)
-    if seen is not None:
-        firsts = firsts.join(seen.where(F.col("batch_id") <= batch_id).select("order_uuid"), "order_uuid", "left_anti")
-    firsts.write.mode("append").parquet(firsts_path)
+def track_orders(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Fold one micro-batch of order messages into the monitor's tables."""
+    with temporary_tables(batch.sparkSession):
+        _count_messages(batch, batch_id, f"{root}/hourly_messages")
+        firsts = audits.first_valid_orders(events.stage(batch, [ORDER_EVENT.topic]))
+        firsts.write.mode("append").parquet(f"{root}/order_firsts")
 
 
-def run_order_monitor(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
-    """Stream the folder's order topic through the monitor until consumed; returns its state root."""
-    root = root or new_work_dir(spark, "order_monitor")
-    stream = read_envelope_stream(spark, topic_stream_path(source_dir, "topic_orders"))
-    (stream.writeStream.foreachBatch(lambda df, bid: track_orders(df, bid, root))
-     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+def track_deliveries(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Add one micro-batch of usable delivery updates to the tracker's tables."""
+    batch = batch.where(F.col("topic") == DELIVERIES_TOPIC)
+    _count_messages(batch, batch_id, f"{root}/hourly_deliveries")
+    deliveries.usable_updates(batch).write.mode("append").parquet(f"{root}/updates")
+
+
+def _run(spark: SparkSession, source_dir: str, table: str, track: Callable, root: str) -> str:
+    stream = read_envelope_stream(spark, topic_stream_path(source_dir, table))
+    (stream.writeStream.foreachBatch(lambda df, bid: track(df, bid, root))
+     .option("checkpointLocation", f"{root}/_checkpoints/{table}").trigger(availableNow=True).start().awaitTermination())
     return root
 
 
+def run_order_monitor(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """Stream the folder's order topic through the monitor until consumed; returns its root."""
+    return _run(spark, source_dir, "topic_orders", track_orders, root or new_work_dir(spark, "order_monitor"))
+
+
+def order_firsts(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's first valid message over all batches."""
+    return first_by_arrival(spark.read.schema(FIRSTS_SCHEMA).parquet(f"{root}/order_firsts"), "order_uuid")
+
+
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per publish hour: messages, orders first seen (validly) in it, and their revenue."""
     msgs = (spark.read.schema(HOURLY_SCHEMA).parquet(f"{root}/hourly_messages")
             .groupBy("window_start").agg(F.sum("messages").cast("long").alias("messages")))
-    firsts = (spark.read.schema(FIRSTS_SCHEMA).parquet(f"{root}/order_firsts")
-              .groupBy(F.window("published_at", HOUR).start.alias("window_start"))
+    firsts = (order_firsts(spark, root).groupBy(F.window("timestamp", HOUR).start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("new_orders"), F.sum("final_amount").cast(SUM_TYPE).alias("revenue")))
     return (msgs.join(firsts, "window_start", "left")
             .select("window_start", "messages", F.coalesce("new_orders", F.lit(0)).alias("new_orders"), "revenue"))
@@ -86,8 +93,7 @@ def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose first valid message came over 30 days after the order time, or before it."""
-    firsts = spark.read.schema(FIRSTS_SCHEMA).parquet(f"{root}/order_firsts").withColumnRenamed("published_at", "timestamp")
-    return audits.late_orders_from_firsts(firsts)
+    return audits.late_orders_from_firsts(order_firsts(spark, root))
 
 
 def stream_hourly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,68 +106,40 @@ def stream_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_orders(spark, run_order_monitor(spark, source_dir))
 
 
-# -- Delivery status tracker ----------------------------------------------------------------
-
-TRACKER_OUTPUT = ("order_uuid string, updates long, latest_status string, latest_carrier string, "
-                  "latest_update_at timestamp_ntz")
-TRACKER_STATE = "deliveries string"
-
-
-def _latest(deliveries: dict) -> tuple:
-    best = max(deliveries.values(), key=lambda d: (d["updated_at"], d["partition"], d["offset"]))
-    updates = sum(1 for k in deliveries if not k.startswith("@"))
-    return updates, best
-
-
-def _track_status(key, batches, state):
-    """Keyed state per order: its first-seen message per delivery UUID; emits the latest update."""
-    deliveries = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            ident = row.delivery_uuid if row.delivery_uuid is not None else f"@{row.partition}:{row.offset}"
-            entry = {"partition": int(row.partition), "offset": int(row.offset), "status": row.status,
-                     "carrier": row.carrier, "updated_at": pd.Timestamp(row.updated_at).isoformat()}
-            old = deliveries.get(ident)
-            if old is None or (entry["partition"], entry["offset"]) < (old["partition"], old["offset"]):
-                deliveries[ident] = entry
-    state.update((json.dumps(deliveries),))
-    updates, best = _latest(deliveries)
-    yield pd.DataFrame({"order_uuid": [key[0]], "updates": [updates], "latest_status": [best["status"]],
-                        "latest_carrier": [best["carrier"]],
-                        "latest_update_at": [pd.Timestamp(best["updated_at"])]})
-
-
-def status_updates(envelope: DataFrame) -> DataFrame:
-    """Usable delivery updates of a (streaming) envelope: typed fields, no deduplication."""
-    from ..operators.deliveries import usable_rows
-    return usable_rows(envelope)
-
-
 def run_status_tracker(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
-    """Stream the delivery topic through the keyed-state tracker; returns the folder of its
-    emitted updates (one row per order and batch that changed it)."""
-    root = root or new_work_dir(spark, "status_tracker")
-    stream = read_envelope_stream(spark, topic_stream_path(source_dir, "topic_deliveries"))
-    updates = status_updates(stream.where(F.col("topic") == DELIVERIES_TOPIC))
-    tracked = updates.groupBy("order_uuid").applyInPandasWithState(
-        _track_status, TRACKER_OUTPUT, TRACKER_STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{root}/emitted")
-
-    (tracked.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", f"{root}/_checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    return root
+    """Stream the delivery topic through the tracker until consumed; returns its root."""
+    return _run(spark, source_dir, "topic_deliveries", track_deliveries, root or new_work_dir(spark, "status_tracker"))
 
 
 def current_status(spark: SparkSession, root: str) -> DataFrame:
-    """Each order's most recently emitted state."""
-    emitted = spark.read.schema(TRACKER_OUTPUT + ", batch_id long").parquet(f"{root}/emitted")
-    latest = F.max_by(F.struct("updates", "latest_status", "latest_carrier", "latest_update_at"), F.col("batch_id"))
-    return (emitted.groupBy("order_uuid").agg(latest.alias("_s"))
-            .select("order_uuid", "_s.updates", "_s.latest_status", "_s.latest_carrier", "_s.latest_update_at"))
+    """Each order's distinct updates and its latest status, carrier and time."""
+    rows = spark.read.schema(UPDATES_SCHEMA).parquet(f"{root}/updates")
+    return deliveries.latest_status(deliveries.once_each(rows))
 
 
 def stream_order_status_tracker(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the delivery topic and return each order's latest delivery status."""
     return current_status(spark, run_status_tracker(spark, source_dir))
+
+
+def overdue_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders whose promised delivery time has passed by the latest message of either topic."""
+    clocks = [spark.read.schema(HOURLY_SCHEMA).parquet(f"{root}/{t}").select("last_published")
+              for t in ("hourly_messages", "hourly_deliveries")]
+    now = clocks[0].unionByName(clocks[1]).agg(F.max("last_published")).select(
+        utc_wall_time(F.col("max(last_published)")).alias("now"))
+    # Intervals hold 106 million days; no order promises so many.
+    days = F.when(F.abs(F.col("delivery_days").cast("long")) < 100_000_000, F.col("delivery_days"))
+    due = order_firsts(spark, root).withColumn("due_at", F.col("ordered_at") + F.make_dt_interval(days=days))
+    latest = current_status(spark, root).select("order_uuid", "latest_status")
+    status = F.coalesce("latest_status", "order_status")
+    # One row: the time that the streams have reached.
+    return (due.join(F.broadcast(now), F.col("due_at") < F.col("now")).join(latest, "order_uuid", "left")
+            .select("order_uuid", "customer_uuid", "due_at", status.alias("last_status"))
+            .where(~F.coalesce(F.upper(F.trim("last_status")).isin(*CLOSED), F.lit(False))))
+
+
+def stream_overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream orders and deliveries and return the open orders that are past their promised delivery."""
+    root = run_order_monitor(spark, source_dir)
+    return overdue_orders(spark, run_status_tracker(spark, source_dir, root))

@@ -108,3 +108,32 @@ def test_stream_in_time_slices_with_restart_equals_batch(spark, tmp_path):
         a = sorted(r[0] for r in wh.appended(table).select(key).collect())
         b = sorted(r[0] for r in fresh.appended(table).select(key).collect())
         assert a == b
+
+
+def test_stream_gives_the_same_rows_for_any_order_of_topics(spark, tmp_path):
+    """One topic at a time, orders possibly first: orders wait for their customers and products."""
+    folder = data_dir("sf0.001")
+    batch = dict(ingest_jobs.batch_ingest(spark, folder, str(tmp_path / "batch"), NOW).collect())
+    wh = Warehouse(spark, folder, str(tmp_path / "stream"))
+    waiting = None
+    for topic in ("ecom.orders", "ecom.products", "ecom.customers"):
+        ingest_jobs.ingest(read_topic_dumps(spark, folder, [topic]), wh, NOW)
+        waiting = waiting or stream_jobs.added_rows(wh)
+    assert waiting["rejects"] > batch["rejects"] and waiting["fact_orders"] < batch["fact_orders"]
+    assert stream_jobs.added_rows(wh) == batch
+    clean = Warehouse(spark, folder, str(tmp_path / "batch"))
+    rows = [sorted(map(tuple, ingest_jobs.refused(w).select("topic", "partition", "offset", "reason").collect())) for w in (wh, clean)]
+    assert rows[0] == rows[1]
+
+
+def test_small_load_does_not_shuffle_all_fact_keys(spark):
+    from orderlake.operators.dedup import named_by
+    from orderlake.session import materialize
+    facts = Warehouse(spark, data_dir("sf0.01")).table("fact_orders")
+    few = materialize(spark.createDataFrame([("a",), ("b",)], "order_uuid string"), "few")
+    plan = named_by(facts.select("order_uuid"), few, "order_uuid")._jdf.queryExecution().executedPlan().toString()
+    # The scan of the fact lies under a broadcast join with the batch's keys, before any exchange of it.
+    lines = plan.split("\n")
+    scan = next(k for k, line in enumerate(lines) if "FileScan" in line)
+    above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Join" in line)
+    assert "BroadcastHashJoin" in above and "LeftSemi" in above
