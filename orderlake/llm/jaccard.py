@@ -64,7 +64,7 @@ def similar_texts(docs: DataFrame, words: int = 5, min_percent: int = 80,
     equal = scratch.write(texts.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "equal")
     apart = texts.where("matches > 0").join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     families = _families(apart, scratch)
-    links = _links(apart, families, min_percent, scratch)
+    links = _links(texts, families, min_percent, scratch)
     joined_to = connected_components(links)
     out = (texts.select("doc_id", "n_shingles", "set_key").join(equal, "set_key", "left")
            .join(joined_to.withColumnRenamed("id", "first_id"), "first_id", "left")
