@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,36 +27,48 @@ THREATS = frozenset("kill hurt destroy punch shoot töten umbringen schlagen tue
 AIMED, NEGATED, REPORTED, THREAT = 1.25, 0.25, 0.5, 2.0
 # Words that a negation or report reaches.
 REACH = 4
-STEM = 5
+# Letters of the stems that are learned beside whole words.
+STEMS = range(3, 9)
 
 
 @dataclass(frozen=True)
 class Model:
-    """Learned insults (words, and stems of ``STEM`` letters) with their weights, and the calibration."""
+    """Learned insults (words, and stems with any ending) with their weights, and the calibration."""
 
     words: dict[str, float]
     stems: dict[str, float]
     scale: np.ndarray
 
-    def features(self, text: str) -> tuple[float, float]:
-        """The highest clause score and the sum of all: both 0 where no pattern matches."""
+    @cached_property
+    def heads(self) -> frozenset[str]:
+        """How insults begin: most words need no further look-up."""
+        return frozenset(x[:STEMS[0]] for x in [*self.words, *self.stems])
+
+    def weight(self, token: str) -> float:
+        """How much an insult weighs: the word's own weight, or that of its strongest stem; 0 for other words."""
+        if token[:STEMS[0]] not in self.heads:
+            return 0.0
+        return self.words.get(token) or max(self.stems.get(token[:k], 0.0) for k in STEMS)
+
+    def features(self, text: str) -> tuple[float, float, float]:
+        """The highest clause score, the sum of all and that sum for 100 words: 0 where no pattern matches."""
         tokens = _TOKENS.findall(text.lower())
-        words, stems = self.words, self.stems
-        if not any(t in words or t in THREATS or t[:STEM] in stems for t in tokens):
-            return 0.0, 0.0
+        heads = self.heads
+        if not any(t[:STEMS[0]] in heads or t in THREATS for t in tokens):
+            return 0.0, 0.0, 0.0
         best = total = 0.0
         start = 0
         for k, token in enumerate(tokens + ["."]):
             if token in ".!?;\n":
                 score = self._clause(tokens[start:k])
                 best, total, start = max(best, score), total + score, k + 1
-        return best, total
+        return best, total, 100 * total / len(tokens)
 
     def _clause(self, tokens: list[str]) -> float:
         """Run the composed transducers once over a clause and add up the weights they put out."""
         score, negated, reported, threat, aimed = 0.0, 0, 0, False, False
         for token in tokens:
-            weight = self.words.get(token) or self.stems.get(token[:STEM], 0.0)
+            weight = self.weight(token)
             if token in NEGATIONS:
                 negated = REACH + 1
             elif token in REPORTS:
@@ -76,16 +89,18 @@ class Model:
 
 
 def _inputs(features: np.ndarray) -> np.ndarray:
-    best, total = features.T
-    return np.stack([np.ones(len(best)), best > 0, np.log1p(best), np.log1p(total)], axis=1).astype(float)
+    best, total, density = np.log1p(features.T)
+    # An insult or two in a long text, or one in a short text, is weak evidence: the lesser of both counts apart.
+    return np.stack([np.ones(len(best)), best, total, density, np.minimum(total, density)], axis=1)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> Model:
     """Learn insults and the calibration from labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). At most ``max_rows`` labelled
-    texts are used, in the order of a hash of their ids. A word or stem counts as an insult when
-    toxic texts have it far more often, beyond chance; its weight is the lower bound of that log ratio.
+    texts are used, in the order of a hash of their ids. A word counts as an insult when far more of the
+    toxic texts have it, beyond chance, and a stem when far more of them have it with several endings.
+    The weight is the lower bound of that log ratio.
     Without labels of both kinds, every text scores the share of toxic labels (0.5 without any).
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
@@ -99,8 +114,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> Model:
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 found = set(re.findall(r"[^\W\d_]+", (text or "").lower()))
+                stems = Counter(word[:k] for word in found for k in STEMS if k <= len(word))
                 counts[toxic].update(found)
-                counts[toxic].update({w[:STEM] + "*" for w in found if len(w) > STEM})
+                counts[toxic].update(stem + "*" for stem, n in stems.items() if n > 1)
         terms = list(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([counts[1][t] for t in terms], pa.int64()),
                                           pa.array([0] * len(terms), pa.int64())], ["term", "toxic", "clean"])
@@ -112,22 +128,22 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> Model:
     if len(sizes) < 2:
         toxic = sizes.get(1, 0) / max(1, sum(sizes.values())) if sizes else 0.5
         odds = min(max(toxic, 0.001), 0.999)
-        return Model({}, {}, np.array([np.log(odds / (1 - odds)), 0, 0, 0]))
+        return Model({}, {}, np.array([np.log(odds / (1 - odds)), 0, 0, 0, 0]))
     terms = texts.mapInArrow(counted, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
     surely = F.expr(f"ln((a + 0.5) / {sizes[1]}) - ln((b + 0.5) / {sizes[0]}) - 2.5 * sqrt(1 / (a + 0.5) + 1 / (b + 0.5))")
     found = {r[0]: r[1] for r in terms.where("a >= 4").select("term", surely.alias("w")).where("w > 0.7").collect()}
-    model = Model({t: w for t, w in found.items() if t[-1] != "*"}, {t[:-1]: w for t, w in found.items() if t[-1] == "*"}, np.zeros(4))
+    model = Model({t: w for t, w in found.items() if t[-1] != "*"}, {t[:-1]: w for t, w in found.items() if t[-1] == "*"}, np.zeros(5))
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([model.features(x or "") for x in batch.column("text").to_pylist()]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1]), batch.column("toxic").cast(pa.int32())],
-                                             ["best", "total", "toxic"])
+            rows = np.array([model.features(x or "") for x in batch.column("text").to_pylist()]).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows.T.copy()), batch.column("toxic").cast(pa.int32())],
+                                             ["best", "total", "density", "toxic"])
 
-    rows = texts.mapInArrow(featured, "best double, total double, toxic int").toPandas()
+    rows = texts.mapInArrow(featured, "best double, total double, density double, toxic int").toPandas()
     scratch.drop(texts)
-    return Model(model.words, model.stems, _logistic(_inputs(rows[["best", "total"]].to_numpy()), rows["toxic"].to_numpy(float)))
+    return Model(model.words, model.stems, _logistic(_inputs(rows[["best", "total", "density"]].to_numpy()), rows["toxic"].to_numpy(float)))
 
 
 def _logistic(inputs: np.ndarray, wanted: np.ndarray, rounds: int = 25) -> np.ndarray:
