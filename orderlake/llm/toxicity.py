@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from orderlake.llm.storage import Scratch, with_small_batches
 
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
+_ENDS = frozenset(".!?;\n")
 # Word classes of the grammar besides insults, which are learned: English, German, French, Spanish.
 TARGETS = frozenset("you your yourself he she they him her them du dich dir ihr er sie euch tu toi vous il elle ils eux "
                     "usted ustedes tú ti él ella ellos".split())
@@ -53,22 +54,26 @@ class Model:
     def features(self, text: str) -> tuple[float, float, float]:
         """The highest clause score, the sum of all and that sum for 100 words: 0 where no pattern matches."""
         tokens = _TOKENS.findall(text.lower())
-        heads = self.heads
-        if not any(t[:STEMS[0]] in heads or t in THREATS for t in tokens):
+        distinct = set(tokens)
+        weights = {t: w for t in distinct if (w := self.weight(t))}
+        scoring = weights.keys() | (THREATS & distinct)
+        if not scoring:
             return 0.0, 0.0, 0.0
         best = total = 0.0
         start = 0
-        for k, token in enumerate(tokens + ["."]):
-            if token in ".!?;\n":
-                score = self._clause(tokens[start:k])
-                best, total, start = max(best, score), total + score, k + 1
+        for end in [*(k for k, t in enumerate(tokens) if t in _ENDS), len(tokens)]:
+            clause, start = tokens[start:end], end + 1
+            if not scoring.isdisjoint(clause):
+                score = self._clause(clause, weights)
+                best, total = max(best, score), total + score
         return best, total, 100 * total / len(tokens)
 
-    def _clause(self, tokens: list[str]) -> float:
+    @staticmethod
+    def _clause(tokens: list[str], weights: dict[str, float]) -> float:
         """Run the composed transducers once over a clause and add up the weights they put out."""
         score, negated, reported, threat, aimed = 0.0, 0, 0, False, False
         for token in tokens:
-            weight = self.weight(token)
+            weight = weights.get(token)
             if token in NEGATIONS:
                 negated = REACH + 1
             elif token in REPORTS:
