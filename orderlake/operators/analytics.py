@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from ..functions.money import money_sum
 from ..functions.timestamps import days_between
 from ..schemas import SUM_TYPE
+from ..session import materialize
 from .keys import smaller_count
 from .reports import with_share
 
@@ -94,10 +95,12 @@ def rfm(fact: DataFrame, as_of: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
            .where(F.col("_last").isNotNull())
            .select("customer_id", F.datediff(F.lit(as_of), F.col("_last")).alias("recency_days"),
                    "frequency", "monetary"))
+    # One row per customer, written once: each rank reads it instead of the fact.
+    per = materialize(per, "rfm")
     ranked = smaller_count(per, "recency_days", "_sr", descending=True)
     ranked = smaller_count(ranked, "frequency", "_sf")
     ranked = smaller_count(ranked, "monetary", "_sm")
-    n = ranked.count()
+    n = per.count()
     score = {c: (F.lit(1) + F.floor(F.col(s) * 5 / F.lit(max(n, 1)))).cast("int") for c, s in
              (("r_score", "_sr"), ("f_score", "_sf"), ("m_score", "_sm"))}
     out = ranked.select("customer_id", "recency_days", "frequency", "monetary",

@@ -208,9 +208,13 @@ def stage(envelope: DataFrame, topics=None) -> DataFrame:
     return materialize(staged, "staged-events")
 
 
-def conform_topics(staged: DataFrame) -> DataFrame:
-    """``topic, partition, offset, valid, reason`` for every customer, product and order message."""
-    return staged.select(*ENVELOPE_KEYS, "valid", "reason")
+def conform_topics(envelope: DataFrame) -> DataFrame:
+    """``topic, partition, offset, valid, reason`` for every customer, product and order message.
+
+    Nothing is written: the result is the only reader of the validation.
+    """
+    frames = [conform(envelope.filter(F.col("topic") == t), EVENT_SPECS[t]) for t in CONFORMED_TOPICS]
+    return reduce(DataFrame.unionByName, [f.select(*ENVELOPE_KEYS, "valid", "reason") for f in frames])
 
 
 def valid_events(staged: DataFrame, spec: EventSpec) -> DataFrame:

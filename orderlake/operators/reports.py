@@ -167,11 +167,15 @@ def status_breakdown(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_dimension(fact: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
-    """Orders, revenue and profit by order country, by brand and by category, labelled."""
+    """Orders, revenue and profit by order country, by brand and by category, labelled.
+
+    Facts are folded per country, brand and category right after the joins: folding them per location
+    id before would shuffle them all, as these ids are close to unique per order.
+    """
     partial = [F.count(F.lit(1)).alias("_n"), F.sum("final_amount").alias("_rev"), F.sum("profit").alias("_prof")]
-    per_key = fact.groupBy("product_id", "location_id").agg(*partial)
-    enriched = (per_key.join(products.select("product_id", "brand", "category"), "product_id", "left")
-                .join(locations.select("location_id", "country"), "location_id", "left"))
+    enriched = (fact.join(products.select("product_id", "brand", "category"), "product_id", "left")
+                .join(locations.select("location_id", "country"), "location_id", "left")
+                .groupBy("country", "brand", "category").agg(*partial))
     stacked = enriched.select(
         F.explode(F.array(
             F.struct(F.lit("country").alias("dimension"), F.col("country").alias("value")),
@@ -187,9 +191,9 @@ def revenue_by_dimension(fact: DataFrame, products: DataFrame, locations: DataFr
 def category_region_rollup(fact: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue and orders per (category, region), per category, and in total, with a level."""
     partial = [F.count(F.lit(1)).alias("_n"), F.sum("final_amount").alias("_rev"), F.sum("profit").alias("_prof")]
-    per_key = fact.groupBy("product_id", "location_id").agg(*partial)
-    joined = (per_key.join(products.select("product_id", "category"), "product_id")
-              .join(locations.select("location_id", "region"), "location_id"))
+    joined = (fact.join(products.select("product_id", "category"), "product_id")
+              .join(locations.select("location_id", "region"), "location_id")
+              .groupBy("category", "region").agg(*partial))
     rolled = (joined.rollup("category", "region")
               .agg(F.grouping_id().alias("_gid"),
                    F.sum("_n").cast("long").alias("orders"),
