@@ -20,16 +20,17 @@ _MATCHES = "doc_id long, item_id long, start long, end long, edits int"
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, max_edit_rate: float = 0.08, passage_bytes: int = 200,
-                  benchmark_bytes: int = 1 << 22) -> DataFrame:
+                  quote_bytes: int = 80, benchmark_bytes: int = 1 << 21) -> DataFrame:
     """Where texts hold a passage of a benchmark item with few edits: (doc_id, item_id, start, end, edits).
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns, and
     rows with a null in these, are ignored. Texts are compared as UTF-8 with ASCII letters in lower
     case. An item is searched as passages of ``passage_bytes``, each starting halfway through the one
-    before; a shorter item is one passage. Items under 32 bytes are left out: they prove nothing. A
+    before, and of ``quote_bytes``, each starting a quarter of that after the one before: any quote of
+    1.25 times as many bytes holds one of these. A shorter item is one passage. Items under 32 bytes are left out: they prove nothing. A
     passage of m bytes is found where a text has it with at most ``max_edit_rate`` * m inserted, left
     out or changed bytes. Returned are the best match (fewest edits, then first) of each passage in a
-    text, joined to one row for each text and item; places are characters, the end exclusive.
+    text, joined to one row for each text and item, with the edits of the joined stretch; places are characters, the end exclusive.
 
     With e edits a passage keeps m - q + 1 - e * q of its q-grams, on diagonals at most e apart.
     Overlapping bands of 2e + 1 diagonals that share as many are aligned; no other can match. The
@@ -42,7 +43,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edit_rate: float =
     found = None
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()
-        some = docs.mapInArrow(_search(Passages(chosen["item_id"], chosen["text"], passage_bytes, max_edit_rate)), _MATCHES)
+        some = docs.mapInArrow(_search(Passages(chosen["item_id"], chosen["text"], passage_bytes, quote_bytes, max_edit_rate)), _MATCHES)
         found = some if found is None else found.unionByName(some)
     return found
 
@@ -50,15 +51,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edit_rate: float =
 class Passages:
     """A benchmark's passages with their q-grams, sorted for look-up."""
 
-    def __init__(self, ids, texts, length: int, rate: float):
-        self.items, self.texts = [], []
+    def __init__(self, ids, texts, length: int, quote: int, rate: float):
+        self.items, self.texts, self.places, self.sources = [], [], [], []
         for item, text in zip(ids, texts):
             data = text.encode().translate(_LOWER)
-            starts = range(0, max(1, len(data) - length // 2), length // 2) if len(data) > length else (0,)
-            for start in starts:
-                start = max(0, min(start, len(data) - length))
+            cuts = {(start, min(size, len(data))) for size, step in ((length, length // 2), (quote, quote // 4))
+                    for start in [*range(0, len(data) - size, step), max(0, len(data) - size)]}
+            for start, size in sorted(cuts):
                 self.items.append(item)
-                self.texts.append(data[start:start + length])
+                self.texts.append(data[start:start + size])
+                self.places.append(start)
+                self.sources.append(data)
         self.longest = max(self.texts, key=len, default=b"")
         sizes = np.array([len(x) for x in self.texts], np.int64)
         self.edits = np.minimum((rate * sizes).astype(np.int64), (sizes - Q) // Q)
@@ -73,6 +76,17 @@ class Passages:
         self.seen[_short(self.grams)] = True
 
 
+    def joint_edits(self, found: list[tuple[int, int]], text: bytes) -> int:
+        """Edits between a text and the stretch of the item that (passage, edits) cover; an edit may lie in several."""
+        total = sum(edits for _, edits in found)
+        source = self.sources[found[0][0]]
+        if len(found) == 1 or not total or any(self.sources[p] is not source for p, _ in found):
+            return total
+        start, end = min(self.places[p] for p, _ in found), max(self.places[p] + len(self.texts[p]) for p, _ in found)
+        match = aligned(source[start:end], text, total)
+        return match[2] if match else total
+
+
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -112,12 +126,13 @@ def _search(passages: Passages):
             best = {}
             for text, passage, start, end, edits in rows:
                 key = (text, passages.items[passage])
-                a, b, e = best.get(key, (start, end, 0))
-                best[key] = (min(a, start), max(b, end), e + edits)
+                a, b, some = best.get(key, (start, end, []))
+                best[key] = (min(a, start), max(b, end), [*some, (passage, edits)])
             out = []
             ids = batch.column("doc_id")
-            for (text, item), (start, end, edits) in sorted(best.items()):
+            for (text, item), (start, end, some) in sorted(best.items()):
                 whole = data[offsets[text]:offsets[text + 1]]
+                edits = passages.joint_edits(some, whole[start:end].tobytes())
                 # Bytes that continue a character don't count.
                 start, end = (int(((whole[:x] & 0xC0) != 0x80).sum()) for x in (start, end))
                 out.append({"doc_id": ids[text].as_py(), "item_id": int(item), "start": start, "end": end, "edits": edits})
