@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (decontaminate, embeddings, jaccard, packing, secret_scan, substrings, tokens, toxicity, urls,
-                           warc)
+                           warc, whitening)
 from orderlake.session import new_work_dir
 
 
@@ -41,6 +41,16 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return urls.judge_urls(_table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and principal component (16 at most): the whitened entry, and how much the component explains."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=16)
+    shares = F.array(*[F.lit(float(x)) for x in model.shares]).cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: a toxicity score learned from four fifths of the labels, and the label it predicts."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
