@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (decontaminate, embeddings, jaccard, packing, secret_scan, substrings, tokens, toxicity, urls,
-                           warc, whitening)
+                           warc, whitening, word_model)
 from orderlake.session import new_work_dir
 
 
@@ -51,6 +51,16 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(shares, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under a word model of six sevenths of the documents, and by word counts alone."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = word_model.fit(docs.where(~held_out))
+    return word_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: a toxicity score learned from four fifths of the labels, and the label it predicts."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
