@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, enrich, identity, models, sketches
+from ..operators import affinity, analytics, enrich, identity, models, sketches
 from ..sources.warehouse import Warehouse
 
 
@@ -112,6 +112,12 @@ def customer_identity_clusters(spark: SparkSession, warehouse_dir: str) -> DataF
     return identity.identity_clusters(_wh(spark, warehouse_dir).table("dim_customers"))
 
 
+def product_affinity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Products that the same customers buy, with how much more often than by chance."""
+    wh = _wh(spark, warehouse_dir)
+    return affinity.product_affinity(wh.table("fact_orders"), wh.table("dim_products"))
+
+
 def return_risk_model(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Return-probability scores per order from a model trained on labelled orders."""
     wh = _wh(spark, warehouse_dir)

@@ -40,6 +40,7 @@ QUERIES = {
     "customer_lifetime_value": analytics.customer_lifetime_value,
     "cohort_retention_monthly": analytics.cohort_retention_monthly,
     "repeat_purchase_by_category": analytics.repeat_purchase_by_category,
+    "product_affinity": analytics.product_affinity,
     "order_fulfilment_times": analytics.order_fulfilment_times,
     "product_catalogue": analytics.product_catalogue,
     "delivery_events": analytics.delivery_events,
