@@ -20,13 +20,18 @@ def zoneless(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIMESTAMP), local.try_cast("timestamp_ntz"))
 
 
-
 def utc_wall_time(ts: Column) -> Column:
     """A session-zone timestamp read as its UTC wall-clock time, as timestamp_ntz."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
+def utc_instant(wall_time: Column) -> Column:
+    """The timestamp at which clocks in UTC show ``wall_time`` (a timestamp_ntz)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_time))
+
+
 def days_between(later: Column, earlier: Column) -> Column:
     """Fractional days from ``earlier`` to ``later`` (both zoneless)."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / 86_400_000_000.0
