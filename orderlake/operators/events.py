@@ -72,11 +72,21 @@ def _number(t: str) -> str:
     return f"({t} IN {_INTS} OR startswith({t}, 'DECIMAL') OR {t} IN ('DOUBLE', 'FLOAT'))"
 
 
-def _typed_raw(f) -> str:
+def _mended_int(t: str, v: str) -> str:
+    """SQL for a whole number that may have been sent as text or with a fraction (rounded half away from zero)."""
+    text = f"try_variant_get({v}, '$', 'string')"
+    return (f"CASE WHEN {t} IN {_INTS} THEN try_variant_get({v}, '$', 'int') "
+            f"WHEN {t} = 'STRING' AND {text} RLIKE '^ *[+-]?[0-9]+ *\\\\z' THEN try_cast(trim({text}) AS int) "
+            f"WHEN {_number(t)} THEN try_cast(round(try_variant_get({v}, '$', '{_WIDE_DECIMAL}'), 0) AS int) END")
+
+
+def _typed_raw(f, mend_numbers: bool = False) -> str:
     """SQL for the field's value in its loaded type, read only when its JSON type allows it."""
     t, v = f"_t_{f.name}", f"_f.{f.name}"
     if f.kind in (TEXT, TIMESTAMP):
         return f"CASE WHEN {t} = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
+    if f.kind == INT and mend_numbers:
+        return _mended_int(t, v)
     if f.kind == INT:
         return f"CASE WHEN {t} IN {_INTS} THEN try_variant_get({v}, '$', 'int') END"
     if f.kind == BOOL:
@@ -152,12 +162,13 @@ def missing_keys(spec: EventSpec) -> Column:
     return F.expr(_missing_sql(spec))
 
 
-def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
+def conform(envelope: DataFrame, spec: EventSpec, mend_numbers: bool = False) -> DataFrame:
     """Validate one topic's messages against the warehouse schema.
 
     Returns the envelope columns plus ``valid``, ``reason`` (the first failing test, null when
     valid) and every loaded field typed as the warehouse stores it: text as sent, whole numbers
-    as int, money rounded half-up to cents, timestamps zoneless with any zone suffix dropped.
+    as int, money rounded half-up to cents, timestamps zoneless with any zone suffix dropped. With
+    ``mend_numbers``, whole numbers sent as text or with a fraction are accepted too.
 
     The work is staged (JSON types, then typed values, then tests, then the reason) so that each
     value is extracted once and every generated projection stays small enough to compile. The
@@ -175,7 +186,7 @@ def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
                                *[f"schema_of_variant(_f.{f.name}) AS _t_{f.name}" for f in fields])
     valued = typed.selectExpr(*base, "parsed", f"CASE WHEN parsed THEN {_absent_sql(spec)} END AS _missing",
                               *[f"_t_{f.name}" for f in fields],
-                              *[f"{_typed_raw(f)} AS _v_{f.name}" for f in fields])
+                              *[f"{_typed_raw(f, mend_numbers)} AS _v_{f.name}" for f in fields])
     groups: dict[str, list[str]] = {}
     for f in fields:
         for reason, test in _field_tests(f).items():
@@ -194,7 +205,7 @@ def conform(envelope: DataFrame, spec: EventSpec) -> DataFrame:
 CONFORMED_TOPICS = [t for t in TOPICS if EVENT_SPECS[t].conformed]
 
 
-def stage(envelope: DataFrame, topics=None) -> DataFrame:
+def stage(envelope: DataFrame, topics=None, mend_numbers: bool = False) -> DataFrame:
     """Validate customer, product and order messages once and materialise the result.
 
     One row per message: envelope columns, ``valid``, ``reason`` and the typed fields of every
@@ -203,7 +214,7 @@ def stage(envelope: DataFrame, topics=None) -> DataFrame:
     read it neither repeat the validation nor inline its expressions into their own plans.
     """
     topics = topics or CONFORMED_TOPICS
-    frames = [conform(envelope.filter(F.col("topic") == t), EVENT_SPECS[t]) for t in topics]
+    frames = [conform(envelope.filter(F.col("topic") == t), EVENT_SPECS[t], mend_numbers) for t in topics]
     staged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return materialize(staged, "staged-events")
 

@@ -114,8 +114,8 @@ def delivery_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_delivery_updates(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Write the fact anew with statuses and times from the delivery topic; returns what can change."""
+    """Write the warehouse's fact anew with statuses and times from the delivery topic; returns what can change."""
     updates = deliveries.usable_updates(read_topic_dumps(spark, source_dir, ["ecom.deliveries"]))
-    updated = Warehouse(spark, root=warehouse_root or new_work_dir(spark, "apply_delivery_updates"))
-    updated.append("fact_orders", deliveries.updated_facts(updates, Warehouse(spark, snapshot_dir=source_dir).table("fact_orders")))
-    return updated.table("fact_orders").select("order_id", "order_uuid", "order_status", "shipped_at", "delivered_at")
+    wh = Warehouse(spark, source_dir, warehouse_root or new_work_dir(spark, "apply_delivery_updates"))
+    wh.replace("fact_orders", deliveries.updated_facts(updates, wh.table("fact_orders")))
+    return wh.table("fact_orders").select("order_id", "order_uuid", "order_status", "shipped_at", "delivered_at")

@@ -10,6 +10,7 @@ failure between two table writes fills in only what is missing and never writes
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,57 +41,74 @@ class IngestResult:
     counts: dict[str, int]
 
 
-def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime) -> IngestResult:
-    """Load one batch of envelope rows into the warehouse and return what each table gained.
+PLACE = ["topic", "partition", "offset"]
 
-    Order of writes: customers, products, locations, facts, pending orders, rejects. Orders are checked
-    against the customers and products known after this batch's dimensions are in. Those that name an
-    unknown one wait in ``pending_orders``, and every later load tries them again; until then they
-    count as refused (see :func:`refused`). So the outcome doesn't depend on how messages are batched.
-    """
-    ensure_checkpoint_dir(envelope.sparkSession)
-    staged = events.stage(envelope)
 
-    counts = {}
+def load_dimensions(staged: DataFrame, wh: Warehouse, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Append the new customers and products of validated messages; returns both."""
     customers = loads.load_customers(staged, wh.table("dim_customers"), now)
-    counts["dim_customers"] = customers.count()
     wh.append("dim_customers", customers)
     products = loads.load_products(staged, wh.table("dim_products"), now)
-    counts["dim_products"] = products.count()
     wh.append("dim_products", products)
+    return customers, products
+
 
-    arrived = events.valid_events(staged, ORDER_EVENT).withColumn("_waited", F.lit(False))
-    waiting = new_rows(wh.table("pending_orders"), wh.table("fact_orders"), "order_uuid").withColumn("_waited", F.lit(True))
-    tagged = loads.with_entity_ids(arrived.unionByName(waiting), wh.table("dim_customers"), wh.table("dim_products"))
-    tagged = materialize(tagged.where("not _waited or orphan_reason is null"), "orders")
+def load_facts(loadable: DataFrame, wh: Warehouse, now: dt.datetime,
+               before: Callable[[DataFrame], None] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Append the facts of orders with known customers and products, and their new locations; returns both.
 
-    new_facts = loads.dated_facts(tagged.where("orphan_reason is null"), wh.table("dim_time"), wh.table("fact_orders"), now)
+    ``before`` sees the facts before they are appended.
+    """
+    new_facts = loads.dated_facts(loadable, wh.table("dim_time"), wh.table("fact_orders"), now)
     locations = loads.load_locations(new_facts, wh.table("dim_locations"))
-    counts["dim_locations"] = locations.count()
     wh.append("dim_locations", locations)
-
     # Written before the append, so that its ids and rows stay the same after it.
     facts = materialize(loads.with_location_ids(new_facts, wh.table("dim_locations")), "facts")
-    counts["fact_orders"] = facts.count()
+    if before:
+        before(facts)
     wh.append("fact_orders", facts)
+    return facts, locations
 
-    place = ["topic", "partition", "offset"]
-    orphans = materialize(new_rows(tagged.where("orphan_reason is not null"), wh.table("pending_orders"), place), "orphans")
-    invalid = materialize(new_rows(events.rejected_events(staged), wh.table("rejects"), place), "refused")
-    counts["rejects"] = orphans.count() + invalid.count()
-    wh.append("pending_orders", orphans)
+
+def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime, before_facts: Callable[[DataFrame], None] | None = None) -> IngestResult:
+    """Load one batch of envelope rows into the warehouse and return what each table gained.
+
+    Order of writes: customers, products, locations, facts, pending orders, rejects. Orders are checked
+    against the customers and products known after this batch's dimensions are in. Those that name an
+    unknown one wait in ``pending_orders``, and every later load tries them again; until then they
+    count as refused (see :func:`refused`). So the outcome doesn't depend on how messages are batched.
+    Orders that have loaded leave the table, so it is as large as what still waits.
+    """
+    ensure_checkpoint_dir(envelope.sparkSession)
+    staged = events.stage(envelope)
+    customers, products = load_dimensions(staged, wh, now)
+
+    arrived = events.valid_events(staged, ORDER_EVENT)
+    waiting = wh.table("pending_orders")
+    fresh = new_rows(arrived, waiting, PLACE).withColumn("_waited", F.lit(False))
+    tagged = loads.with_entity_ids(fresh.unionByName(waiting.withColumn("_waited", F.lit(True))), wh.table("dim_customers"), wh.table("dim_products"))
+    tagged = materialize(tagged, "orders")
+    facts, locations = load_facts(tagged.where("orphan_reason is null"), wh, now, before_facts)
+
+    invalid = materialize(new_rows(events.rejected_events(staged), wh.table("rejects"), PLACE), "refused")
+    orphan = F.col("orphan_reason").isNotNull()
+    new_orphans, gone = tagged.agg(F.count_if(orphan & ~F.col("_waited")), F.count_if(~orphan & F.col("_waited"))).first()
+    if new_orphans or gone:
+        wh.replace("pending_orders", tagged.where(orphan))
     wh.append("rejects", invalid)
+    counts = {"dim_customers": customers.count(), "dim_products": products.count(), "dim_locations": locations.count(),
+              "fact_orders": facts.count(), "rejects": new_orphans + invalid.count()}
     return IngestResult(staged, customers, products, locations, facts, counts)
 
 
 def refused(wh: Warehouse) -> DataFrame:
     """Every message that the warehouse's loads refused, with its reason.
 
-    Messages that fail validation are stored as rejects; orders count while their customer or product is unknown.
+    Messages that fail validation are stored as rejects, until they are mended and load; orders count while their customer or product is unknown.
     """
     orphans = loads.with_entity_ids(wh.table("pending_orders"), wh.table("dim_customers"), wh.table("dim_products"))
     orphans = orphans.where("orphan_reason is not null").withColumn("reason", F.col("orphan_reason"))
-    return wh.table("rejects").unionByName(orphans.select(*audits.REJECT_COLUMNS))
+    return new_rows(wh.table("rejects"), wh.table("recovered"), PLACE).unionByName(orphans.select(*audits.REJECT_COLUMNS))
 
 
 def summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -222,14 +222,17 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-# Logical warehouse tables: schema, natural key, partition column, and the name of the
-# table in a warehouse snapshot folder.
 # Valid orders whose customer or product was unknown when they arrived: the message and its typed fields.
 _LOADED_AS = {TEXT: T.StringType(), INT: T.IntegerType(), BOOL: T.BooleanType(), MONEY: MONEY_TYPE,
               PERCENT: PERCENT_TYPE, TIMESTAMP: T.TimestampNTZType()}
 PENDING_ORDERS = T.StructType(ENVELOPE.fields + [
     T.StructField(f.name, _LOADED_AS[f.kind]) for f in ORDER_EVENT.fields if f.kind != IGNORED])
 
+# Refused messages that loaded after they were mended, and days whose aggregate a broken-off load left behind.
+RECOVERED = T.StructType(REJECTS.fields[:3])
+STALE_DAYS = T.StructType([T.StructField("sale_date", T.DateType())])
+
+# Logical warehouse tables: schema, partition column, and the name of the table in a snapshot folder.
 TABLES = {
     "dim_customers": (DIM_CUSTOMERS, None, "wh_customers"),
     "dim_products": (DIM_PRODUCTS, None, "wh_products"),
@@ -239,6 +242,8 @@ TABLES = {
     "agg_daily_sales": (AGG_DAILY_SALES, "sale_date", "wh_daily_sales"),
     "rejects": (REJECTS, "topic", None),
     "pending_orders": (PENDING_ORDERS, None, None),
+    "recovered": (RECOVERED, None, None),
+    "stale_days": (STALE_DAYS, None, None),
 }
 
 # Topic dumps in a snapshot folder.

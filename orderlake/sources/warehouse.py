@@ -2,13 +2,15 @@
 
 A warehouse has an optional read-only snapshot folder (tables named ``wh_*``) and a writable root
 where each logical table keeps the rows this library appends, one folder per table. Reading a
-table returns both, so loads never rewrite existing rows and never copy the snapshot. The daily
+table returns both, so loads never rewrite existing rows and never copy the snapshot. A job that changes
+rows writes a new version of the whole table, which then stands for both. The daily
 aggregate is replaced a day at a time; it is adopted into the root (it is small and of fixed
 size per day) the first time a day is replaced, and from then on lives there only.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ class Warehouse:
         self.spark = spark
         self.snapshot_dir = snapshot_dir.rstrip("/") if snapshot_dir else None
         self.root = root.rstrip("/") if root else None
+        self._own: dict[str, str] = {}
 
     # -- reading ---------------------------------------------------------------------------
     def _read(self, path: str, name: str) -> DataFrame | None:
@@ -44,6 +47,10 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def snapshot(self, name: str) -> DataFrame | None:
+        """The part of a table that the snapshot folder holds: None if it has none or the table was replaced."""
+        return None if self.replaced(name) else self.given(name)
+
+    def given(self, name: str) -> DataFrame | None:
         """The table as given in the snapshot folder, or None."""
         file_name = TABLES[name][2]
         if not self.snapshot_dir or not file_name:
@@ -54,7 +61,22 @@ class Warehouse:
         """Rows written under the root for this table, or None when nothing was written."""
         if not self.root:
             return None
-        return self._read(f"{self.root}/{name}", name)
+        return self._read(self.path(name), name)
+
+    def _versions(self, name: str) -> dict[int, bool]:
+        """Versions of a table that ``replace`` began to write, and whether each is whole."""
+        if not self.root:
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        numbers = [int(n.rpartition(".v")[2]) for n in names if re.fullmatch(re.escape(name) + r"\.v\d+", n)]
+        return {k: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}.v{k}/_SUCCESS")) for k in numbers}
+
+    def replaced(self, name: str) -> bool:
+        """Whether the root holds all rows of a table, instead of rows added to the snapshot."""
+        return any(self._versions(name).values())
 
     def _adopted(self, name: str) -> bool:
         """Whether the root holds the aggregate: its folder counts once a whole write has ended there."""
@@ -79,9 +101,11 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------------------------
     def path(self, name: str) -> str:
+        """Where a table's rows are written: its own folder, or that of its latest whole version."""
         if not self.root:
             raise ValueError("this warehouse has no writable root")
-        return f"{self.root}/{name}"
+        whole = [k for k, done in self._versions(name).items() if done]
+        return f"{self.root}/{name}.v{max(whole)}" if whole else f"{self.root}/{name}"
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a table.
@@ -89,13 +113,29 @@ class Warehouse:
         Partitioned tables are rebalanced on the partition column first, so each partition value
         gets few files and a hot value is split across tasks rather than written by one.
         """
+        self._write(name, df, self.path(name))
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Write all rows of a table anew; readers change over to them once the last one is written.
+
+        ``df`` may read the table itself. A version that this object wrote is deleted when the next one is whole; others stay.
+        """
+        versions = self._versions(name)
+        path = f"{self.root}/{name}.v{max(versions, default=0) + 1}"
+        self._write(name, df, path)
+        if (old := self._own.get(name)) is not None:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._own[name] = path
+
+    def _write(self, name: str, df: DataFrame, path: str) -> None:
         part = TABLES[name][1]
         rows = conform_to(df, name)
         writer_df = rows.hint("rebalance", part) if part else rows
         writer = writer_df.write.mode("append")
         if part:
             writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
 
     def ensure_aggregate(self) -> str:
         """Register the daily aggregate as a partitioned table at the root, adopting the snapshot.

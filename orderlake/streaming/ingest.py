@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..operators.events import valid_events
-from ..schemas import ORDER_EVENT
 from ..plans.ingest import LOAD_TABLES, ingest, open_warehouse, refused, run_time, summary
 from ..plans.nightly import AGG_COLUMNS, refresh_dates
 from ..session import temporary_tables
@@ -49,8 +47,8 @@ def added_rows(wh: Warehouse) -> dict[str, int]:
     with temporary_tables(wh.spark):
         counts = {"rejects": refused(wh).count()}
     for table in LOAD_TABLES[:-1]:
-        extra = wh.appended(table)
-        counts[table] = 0 if extra is None else extra.count()
+        extra, given = wh.appended(table), wh.given(table) if wh.replaced(table) else None
+        counts[table] = (0 if extra is None else extra.count()) - (0 if given is None else given.count())
     return counts
 
 
@@ -104,16 +102,15 @@ def stream_daily_sales_upkeep(spark: SparkSession, source_dir: str, warehouse_ro
     stored = spark.table(table).select("sale_date")
     refresh_dates(wh, stored.unionByName(ordered.select(F.col("full_date").alias("sale_date"))), now)
 
+    def note_days(facts: DataFrame) -> None:
+        # Noted before the facts are in: if the batch breaks off after that, its next attempt finds the days here.
+        wh.append("stale_days", facts.where("order_date is not null").select(F.col("order_date").alias("sale_date")).distinct())
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Every date of a valid order in the batch or waiting before it, loaded now or by an earlier
-        # attempt of the same batch, so a replay after a failure still refreshes the days it touched.
         with temporary_tables(batch.sparkSession):
-            result = ingest(batch, wh, now)
-            orders = valid_events(result.staged, ORDER_EVENT).select("ordered_at").unionByName(
-                wh.table("pending_orders").select("ordered_at"))
-            touched = (orders.where(F.col("ordered_at").isNotNull())
-                       .select(F.to_date("ordered_at").alias("sale_date")).distinct())
-            refresh_dates(wh, touched, now)
+            ingest(batch, wh, now, before_facts=note_days)
+            refresh_dates(wh, wh.table("stale_days"), now)
+            wh.replace("stale_days", wh.table("stale_days").limit(0))
 
     events = read_envelope_stream(spark, topic_stream_path(source_dir))
     (events.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{wh.root}/_checkpoints/upkeep")
