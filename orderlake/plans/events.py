@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, deliveries, events, loads
+from ..operators import audits, deliveries, drift, events, loads
 from ..operators.dedup import new_rows
 from ..schemas import ORDER_EVENT
 from ..session import new_work_dir
@@ -38,6 +38,11 @@ def duplicate_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.duplicate_audit(read_topic_dumps(spark, source_dir))
 
 
+def payload_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields that appear, vanish or change type in each topic's payloads, with the day it began."""
+    return drift.payload_drift(read_topic_dumps(spark, source_dir))
+
+
 def rejected_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every message a load of the folder's topics refuses, with the first reason (validation or
     orphan), computed without writing anything."""
