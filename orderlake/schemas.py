@@ -232,6 +232,12 @@ PENDING_ORDERS = T.StructType(ENVELOPE.fields + [
 RECOVERED = T.StructType(REJECTS.fields[:3])
 STALE_DAYS = T.StructType([T.StructField("sale_date", T.DateType())])
 
+# What one load added to a day's sales, in sums that add up; ``load`` is the first order id that the load gave.
+SALES_PARTS = T.StructType([T.StructField("load", T.LongType())] + AGG_DAILY_SALES.fields[1:4] + [
+    T.StructField("total_orders", T.LongType()), T.StructField("priced_orders", T.LongType()),
+    T.StructField("total_revenue", SUM_TYPE), T.StructField("total_profit", SUM_TYPE),
+    T.StructField("cancelled_orders", T.LongType()), T.StructField("returned_orders", T.LongType())])
+
 # Logical warehouse tables: schema, partition column, and the name of the table in a snapshot folder.
 TABLES = {
     "dim_customers": (DIM_CUSTOMERS, None, "wh_customers"),
@@ -244,6 +250,7 @@ TABLES = {
     "pending_orders": (PENDING_ORDERS, None, None),
     "recovered": (RECOVERED, None, None),
     "stale_days": (STALE_DAYS, None, None),
+    "sales_parts": (SALES_PARTS, None, None),
 }
 
 # Topic dumps in a snapshot folder.
