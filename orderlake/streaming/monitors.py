@@ -117,9 +117,32 @@ def current_status(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.latest_status(deliveries.once_each(rows))
 
 
-def stream_order_status_tracker(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the delivery topic and return each order's latest delivery status."""
-    return current_status(spark, run_status_tracker(spark, source_dir))
+def keep_updates(envelope: DataFrame, checkpoint: str) -> None:
+    """Stream delivery messages into Spark's keyed state until consumed: each update once, at its earliest copy.
+
+    The state lives in the checkpoint. It grows with the updates that orders get; replays fold into what is
+    there. Neither the split into batches nor a restart changes it, as the earliest copy wins whenever it comes.
+    """
+    rows = deliveries.usable_rows(envelope)
+    unnamed = F.col("delivery_uuid").isNull()  # such an update is known by its place alone
+    key = ["delivery_uuid", F.when(unnamed, F.col("partition")).alias("at_partition"), F.when(unnamed, F.col("offset")).alias("at_offset")]
+    kept = rows.groupBy(*key).agg(F.min(F.struct("partition", "offset", "order_uuid", "status", "carrier", "updated_at")).alias("first"))
+    (kept.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def kept_updates(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The updates that the state holds, read straight from the stream's checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.delivery_uuid", "value.*").select("delivery_uuid", "min.*")
+
+
+def stream_order_status_tracker(spark: SparkSession, source_dir: str, checkpoint: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the delivery topic into keyed state and return each order's latest delivery status."""
+    checkpoint = checkpoint or new_work_dir(spark, "order_status")
+    keep_updates(read_envelope_stream(spark, topic_stream_path(source_dir, "topic_deliveries"), max_files_per_trigger), checkpoint)
+    return deliveries.latest_status(kept_updates(spark, checkpoint))
 
 
 def overdue_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -62,3 +62,20 @@ def test_monitors_do_not_depend_on_the_order_of_batches(spark, tmp_path):
         hours = sorted((r["messages"], r["new_orders"]) for r in monitors.hourly_volume(spark, root).collect())
         results.append((overdue, hours))
     assert results[0] == results[1] == ([("o1", "SHIPPED")], [(1, 1), (5, 4)])
+
+
+def test_status_in_state_survives_restarts_and_any_split(spark, tmp_path):
+    folder, checkpoint = tmp_path / "topics", str(tmp_path / "state")
+    hour = dt.timedelta(hours=1)
+    sent = [_delivery(0, 1, "o1", "SHIPPED", DAY, "a"), _delivery(0, 2, "o1", "DELIVERED", DAY + 2 * hour, "b"),
+            _delivery(0, 3, "o1", "RETURNED", DAY + hour, "c"), _delivery(0, 9, "o1", "LOST", DAY + 9 * hour, "a"),
+            _delivery(0, 4, "o2", "SHIPPED", DAY, "d"), _delivery(1, 4, "o2", "DELIVERED", DAY, "e"), _delivery(1, 5, "o2", "x", DAY, "d")]
+    sent += [(*m[:4], m[4] + 100, *m[5:]) for m in sent]  # all of it replayed
+    want = {("o1", 3, "DELIVERED"), ("o2", 2, "DELIVERED")}
+    for number, message in enumerate([sent[3], *sent[7:], *sent[:7]]):  # later copies arrive first
+        spark.createDataFrame([message], ENVELOPE).coalesce(1).write.parquet(str(folder / f"topic_deliveries_{number:02d}.parquet"))
+        if number in (6, 14):
+            got = monitors.stream_order_status_tracker(spark, str(folder), checkpoint, max_files_per_trigger=4)
+            tracked = {(r.order_uuid, r.updates, r.latest_status) for r in got.collect()}
+    assert tracked == want
+    assert monitors.kept_updates(spark, checkpoint).count() == 5
