@@ -96,30 +96,6 @@ def resolve_time(orders: DataFrame, calendar: DataFrame, date_col: str = "order_
             .withColumnRenamed("_tid", "time_id").drop("_d"))
 
 
-def order_candidates(staged: DataFrame, customers: DataFrame, products: DataFrame,
-                     existing_facts: DataFrame) -> DataFrame:
-    """Orders that become facts: valid, not orphans, not yet in the fact, first per UUID."""
-    orders = valid_events(staged, ORDER_EVENT)
-    tagged = tag_orphans(orders,
-                         known_keys(customers, staged, CUSTOMER_EVENT, "customer_uuid"),
-                         known_keys(products, staged, PRODUCT_EVENT, "product_uuid"))
-    loadable = tagged.where(F.col("orphan_reason").isNull()).drop("orphan_reason")
-    fresh = new_rows(loadable, existing_facts, "order_uuid")
-    cols = ["partition", "offset"] + [f.name for f in ORDER_EVENT.fields]
-    return first_by_arrival(fresh.select(*cols), "order_uuid")
-
-
-def new_fact_rows(staged: DataFrame, customers: DataFrame, products: DataFrame,
-                  calendar: DataFrame, existing_facts: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """New facts with natural keys, time id and new order ids (before location resolution)."""
-    firsts = order_candidates(staged, customers, products, existing_facts)
-    dated = firsts.withColumn("order_date", F.to_date("ordered_at"))
-    timed = resolve_time(dated, calendar)
-    keyed = assign_keys(timed.drop("partition", "offset"), "order_id", ["order_uuid"],
-                        max_id(existing_facts, "order_id"))
-    return keyed.withColumn("ingested_at", load_time(now))
-
-
 def location_keys(locations: DataFrame) -> DataFrame:
     """One id per distinct (city, country, region): the smallest id holding that triple."""
     return locations.groupBy(*LOCATION_ATTRS).agg(F.min("location_id").alias("location_id"))

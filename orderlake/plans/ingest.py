@@ -195,8 +195,11 @@ def dim_time_calendar(spark: SparkSession, source_dir: str, warehouse_root: str
 def days_touched_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order dates a load of the topic dumps would add facts to, with counts and revenue."""
     wh = Warehouse(spark, snapshot_dir=source_dir)
-    new_facts = loads.new_fact_rows(events.stage(read_topic_dumps(spark, source_dir)), wh.table("dim_customers"),
-                                    wh.table("dim_products"), wh.table("dim_time"), wh.table("fact_orders"))
+    staged = events.stage(read_topic_dumps(spark, source_dir))
+    customers, products = wh.table("dim_customers"), wh.table("dim_products")
+    orders = loads.with_entity_ids(events.valid_events(staged, ORDER_EVENT), customers.unionByName(loads.load_customers(staged, customers)),
+                                   products.unionByName(loads.load_products(staged, products)))
+    new_facts = loads.dated_facts(orders.where("orphan_reason is null"), wh.table("dim_time"), wh.table("fact_orders"))
     return (new_facts.groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("new_facts"), F.sum("final_amount").cast("decimal(20,2)").alias("new_revenue"),
                  F.max(F.col("time_id").isNotNull()).alias("in_calendar")))
