@@ -1,4 +1,4 @@
-"""Load refused messages again, once their numbers are mended and the customers they name are known."""
+"""Find out what became of every order, and load refused messages again once they are mended."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import events, loads
+from ..operators import events, loads, reconcile
 from ..operators.dedup import first_by_arrival, new_rows
 from ..schemas import CUSTOMER_EVENT, ORDER_EVENT, PRODUCT_EVENT
 from ..session import materialize, temporary_tables
@@ -61,3 +61,11 @@ def reject_recovery(spark: SparkSession, source_dir: str, warehouse_root: str |
     with temporary_tables(spark):
         ingest(read_topic_dumps(spark, source_dir), wh, run_time(now))
     return recover(wh, run_time(now))
+
+
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each order of the topic and the warehouse is loaded as sent, differs, is missing, refused or has no source."""
+    wh, messages = Warehouse(spark, snapshot_dir=source_dir), read_topic_dumps(spark, source_dir)
+    customers, products, fact = (wh.table(t) for t in ("dim_customers", "dim_products", "fact_orders"))
+    sources = reconcile.loadable_sources(events.stage(messages), customers, products)
+    return reconcile.reconcile(messages, sources, reconcile.stored_orders(fact, customers, products, wh.table("dim_locations")), fact)

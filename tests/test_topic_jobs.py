@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from orderlake.operators.loads import CUSTOMER_ATTRS, LOCATION_ATTRS, PRODUCT_ATTRS
-from orderlake.plans import analytics, events, ingest
+from orderlake.plans import analytics, events, ingest, recovery
 from orderlake.schemas import CUSTOMER_EVENT, ORDER_EVENT, PRODUCT_EVENT
 from orderlake.sources.topics import read_topic_dumps
 from orderlake.sources.warehouse import Warehouse
@@ -130,6 +130,39 @@ def test_new_products_locations_and_days(spark, shop, tmp_path):
     assert got == {day: (len(v), sum(x for x in v if x is not None) if any(x is not None for x in v) else None, day in calendar) for day, v in days.items()}
 
 
+def loaded_value(doc, field):
+    value = doc.get(field.name)
+    if value is not None and field.kind in ("money", "percent"):
+        return money(value)
+    return ordered_at({"ordered_at": value}) if field.kind == "timestamp" else value
+
+
+def test_every_order_is_accounted_for(spark, shop):
+    fields = sorted((f for f in ORDER_EVENT.fields if f.name != "order_uuid"), key=lambda f: f.name)
+    sources, messages, held, facts = {}, Counter(), {}, Counter(f.order_uuid for f in shop.fact_orders)
+    for r, d in shop.orders:
+        if (r.partition, r.offset) not in shop.orphans:
+            sources.setdefault(d["order_uuid"], [loaded_value(d, f) for f in fields])
+    for r in shop.messages:
+        if r.topic == ORDER_EVENT.topic and shop.reasons[r.topic, r.partition, r.offset] != "malformed":
+            uuid = json.loads(r.value).get("order_uuid")
+            messages[uuid] += isinstance(uuid, str)
+    del messages[None]
+    dims = [{r[0]: r.asDict() for r in rows} for rows in (shop.dim_customers, shop.dim_products, shop.dim_locations)]
+    for f in sorted(shop.fact_orders, key=lambda f: f.order_id):
+        who, what, where = (dim.get(i, {}) for dim, i in zip(dims, (f.customer_id, f.product_id, f.location_id)))
+        row = f.asDict() | {"customer_uuid": who.get("customer_uuid"), "product_uuid": what.get("product_uuid")} | {a: where.get(a) for a in LOCATION_ATTRS}
+        held.setdefault(f.order_uuid, [row[x.name] for x in fields])
+    want = {}
+    for uuid in {*messages, *facts}:
+        sent, stored = sources.get(uuid), held.get(uuid)
+        differing = [f.name for f, a, b in zip(fields, sent, stored) if a != b] if sent and stored else []
+        outcome = ("differs" if differing else "matched") if sent and stored else "unsourced" if stored else "missing" if sent else "refused"
+        want[uuid] = (outcome, differing, messages[uuid], facts[uuid])
+    assert {r.order_uuid: tuple(r)[1:] for r in recovery.source_reconciliation(spark, shop.folder).collect()} == want
+    assert {uuid for uuid, row in want.items() if row[0] == "missing"} == set(shop.loaded)
+
+
 def priced(price, cost, quantity, discount):
     total = None if None in (price, quantity) else money(price * quantity)
     final = None if None in (total, discount) else money(total * (1 - discount / 100))
