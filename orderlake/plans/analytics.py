@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import affinity, analytics, enrich, identity, models, sketches
+from ..operators import affinity, analytics, enrich, identity, late_revenue, models, sketches
 from ..sources.warehouse import Warehouse
 
 
@@ -128,3 +128,8 @@ def daily_revenue_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame
     """Next 30 days of revenue per category."""
     wh = _wh(spark, warehouse_dir)
     return models.revenue_forecast(wh.table("fact_orders"), wh.table("dim_products"))
+
+
+def late_revenue_estimate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Revenue of each order date so far, and expected once its late orders are in."""
+    return late_revenue.expected_revenue(_wh(spark, warehouse_dir).table("fact_orders"))
