@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,14 @@ from orderlake.llm.graph import connected_components
 from orderlake.llm.storage import Scratch
 
 SUBSPACES, CODES = 8, 32
+# Centroids of one part of the dimensions: more lists than these are named by a centroid of each of several parts.
+CENTROIDS = 512
 # Vectors and visiting queries that one task holds of a list.
 MEMBERS, VISITORS = 4096, 16384
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, per_list: int = 2000,
-                           training_rows: int = 16384) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, per_list: int = 200,
+                           training_rows: int = 16384, recall: float = 0.99) -> DataFrame:
     """Links between vectors of equal label with a cosine of ``min_cosine`` or more, and their components.
 
     ``vectors`` has ``vec_id``, ``embedding`` (array of numbers) and ``label``; other columns are
@@ -29,11 +32,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, per_lis
     length.
 
     Coarse centroids and the residuals' subspace codebooks are fitted on at most ``training_rows``
-    vectors; every vector is indexed. A vector probes each list that can hold one within reach: its
-    distance to the plane between two centroids bounds its distance to all vectors beyond. In a list,
-    table look-ups give distances to the coded vectors; with each code's own error they are lower
-    bounds, so that only hopeless pairs are left out. The rest get their cosine in double precision.
-    No link is missed. Equal vectors are compared once.
+    vectors; every vector is indexed. There is a list for about ``per_list`` vectors, however many
+    there are. A vector probes its nearest lists: as many as find ``recall`` of the sample's own links,
+    and of the sampled vectors from others made up at just ``min_cosine`` of them. With a recall of 1
+    it probes all, and no link is missed. In a list, table look-ups give distances to the coded
+    vectors; with each code's own error they are lower bounds, so that only hopeless pairs are left
+    out. The rest get their cosine in double precision. Equal vectors are compared once.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
     every = vectors.select(F.col("vec_id").cast("long"), F.col("label"), F.col("embedding").cast("array<double>")
@@ -48,14 +52,14 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, per_lis
               if total else [])
     widths = {len(x) for x in sample}
     reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-9
-    index = {w: _fitted(np.stack([x for x in sample if len(x) == w]), max(1, total // per_list)) for w in widths}
+    index = {w: _fitted(np.stack([x for x in sample if len(x) == w]), max(1, total // per_list), min_cosine, recall) for w in widths}
 
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _probes(batch, index, reach)
+            yield _probes(batch, index)
 
     visits = scratch.write(distinct.mapInArrow(
-        probed, "first_id long, copies long, label string, embedding array<double>, width int, list int, home boolean"), "visits")
+        probed, "first_id long, copies long, label string, embedding array<double>, width int, list long, home boolean"), "visits")
     blocks = scratch.write(visits.groupBy("label", "width", "list").agg(
         F.ceil(F.count_if("home") / MEMBERS).cast("int").alias("parts"),
         F.ceil(F.count("*") / VISITORS).cast("int").alias("turns")).where("parts > 0"), "blocks")
@@ -108,47 +112,106 @@ def _centroids(rows: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def _fitted(sample: np.ndarray, lists: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Coarse centroids, and a codebook of the residuals for each subspace."""
+@dataclass(frozen=True)
+class Index:
+    """Centroids of each part of the dimensions, codebooks of the residuals' subspaces, and how many lists to probe.
+
+    A list is a choice of one centroid for each part; its number has one digit for each.
+    """
+
+    coarse: list[np.ndarray]
+    codebooks: list[np.ndarray]
+    probes: int
+
+    def centre(self, lists: np.ndarray) -> np.ndarray:
+        """The centres of lists, given by number."""
+        parts = []
+        for centres in reversed(self.coarse):
+            lists, digit = np.divmod(lists, len(centres))
+            parts.append(centres[digit])
+        return np.concatenate(parts[::-1], axis=-1)
+
+
+def _nearest(rows: np.ndarray, coarse: list[np.ndarray], n: int) -> np.ndarray:
+    """The numbers of the ``n`` lists nearest to each row, nearest first."""
+    lists, far = np.zeros((len(rows), 1), np.int64), np.zeros((len(rows), 1))
+    for centres, part in zip(coarse, np.array_split(rows, len(coarse), axis=1)):
+        apart = _squared(part, centres)
+        near = np.argsort(apart, axis=1, kind="stable")[:, :n]
+        far = (far[:, :, None] + np.take_along_axis(apart, near, 1)[:, None]).reshape(len(rows), -1)
+        lists = (lists[:, :, None] * len(centres) + near[:, None]).reshape(len(rows), -1)
+        # The nearest lists continue the nearest choices for the parts so far.
+        best = np.argsort(far, axis=1, kind="stable")[:, :n]
+        far, lists = np.take_along_axis(far, best, 1), np.take_along_axis(lists, best, 1)
+    return lists
+
+
+def _fitted(sample: np.ndarray, lists: int, min_cosine: float, recall: float) -> Index:
     sample = _unit(sample)
-    coarse = _centroids(sample, min(lists, 1024))
-    left = sample - coarse[_squared(sample, coarse).argmin(1)]
-    return coarse, [_centroids(part, CODES) for part in np.array_split(left, min(SUBSPACES, sample.shape[1]), axis=1)]
+    parts = 1
+    while CENTROIDS ** parts < lists and parts < sample.shape[1]:
+        parts += 1
+    coarse = [_centroids(x, int(np.ceil(lists ** (1 / parts) - 1e-9))) for x in np.array_split(sample, parts, axis=1)]
+    left = sample - Index(coarse, [], 0).centre(_nearest(sample, coarse, 1)[:, 0])
+    books = [_centroids(part, CODES) for part in np.array_split(left, min(SUBSPACES, sample.shape[1]), axis=1)]
+    return Index(coarse, books, _sufficient(sample, coarse, min_cosine, recall))
+
+
+def _sufficient(sample: np.ndarray, coarse: list[np.ndarray], min_cosine: float, recall: float, rows: int = 2048) -> int:
+    """How many lists a vector must probe to find ``recall`` of those linked with it."""
+    every = int(np.prod([len(x) for x in coarse], dtype=float))
+    if recall >= 1 or every == 1:
+        return every
+    some = sample[:rows]
+    aside = np.random.default_rng(0).normal(size=some.shape)
+    aside -= (aside * some).sum(1, keepdims=True) * some
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    pairs = [(min_cosine * some + np.sqrt(max(0.0, 1 - min_cosine ** 2)) * aside, some)]
+    linked = [np.argwhere(some[k:k + 256] @ sample.T >= min_cosine) + [k, 0] for k in range(0, len(some), 256)]
+    a, b = np.concatenate(linked).T
+    a, b = a[a != b], b[a != b]
+    chosen = np.random.default_rng(1).permutation(len(a))[:8 * rows]
+    if len(chosen):
+        pairs.append((sample[a[chosen]], sample[b[chosen]]))
+    probes = 1
+    for visitors, members in pairs:
+        home = _nearest(members, coarse, 1)
+        while probes < every:
+            found = (_nearest(visitors, coarse, probes) == home).any(1)
+            if found.mean() >= recall:
+                break
+            probes += 1 + probes // 8
+    return min(probes, every)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _probes(batch: pa.RecordBatch, index: dict, reach: float) -> pa.RecordBatch:
-    """A row for each list that may hold a vector within reach."""
+def _probes(batch: pa.RecordBatch, index: dict[int, Index]) -> pa.RecordBatch:
+    """A row for each list that a vector probes; its own comes first."""
     widths = batch.column("embedding").value_lengths().to_numpy()
     rows, lists, homes = [], [], []
     for width in np.unique(widths):
         at = np.flatnonzero(widths == width)
-        if width not in index:  # too rare for the sample: one list for all vectors of this length
-            near, own = np.ones((len(at), 1), bool), np.zeros(len(at), int)
-        else:
-            coarse = index[width][0]
-            far = _squared(_unit(_matrix(batch.column("embedding").take(pa.array(at)))), coarse)
-            own = far.argmin(1)
-            apart = np.sqrt(_squared(coarse, coarse))[own]
-            near = far - far[np.arange(len(at)), own][:, None] <= 2 * apart * reach + 1e-9
-        row, found = np.nonzero(near)
-        rows.append(at[row])
-        lists.append(found)
-        homes.append(found == own[row])
+        if width in index:
+            near = _nearest(_unit(_matrix(batch.column("embedding").take(pa.array(at)))), index[width].coarse, index[width].probes)
+        else:  # too rare for the sample: one list for all vectors of this length
+            near = np.zeros((len(at), 1), np.int64)
+        rows.append(np.repeat(at, near.shape[1]))
+        lists.append(near.ravel())
+        homes.append(np.tile(np.arange(near.shape[1]) == 0, len(at)))
     rows = np.concatenate(rows) if rows else np.zeros(0, int)
     out = batch.take(pa.array(rows))
     none = np.zeros(0, int)
     return pa.RecordBatch.from_arrays(
         [out.column("first_id"), out.column("copies"), out.column("label").cast(pa.string()), out.column("embedding"),
-         pa.array(widths[rows].astype(np.int32)), pa.array(np.concatenate(lists or [none]).astype(np.int32)),
+         pa.array(widths[rows].astype(np.int32)), pa.array(np.concatenate(lists or [none]).astype(np.int64)),
          pa.array(np.concatenate(homes or [none]).astype(bool))],
         ["first_id", "copies", "label", "embedding", "width", "list", "home"])
 
 
-def _compared(group: pa.Table, index: dict, min_cosine: float, reach: float) -> pa.Table:
+def _compared(group: pa.Table, index: dict[int, Index], min_cosine: float, reach: float) -> pa.Table:
     """Links from the visitors of a list to its members, and enough of them to connect all that are connected."""
     ids, copies = group.column("first_id").to_numpy(), group.column("copies").to_numpy()
     raw = _matrix(group.column("embedding").combine_chunks())
@@ -158,7 +221,7 @@ def _compared(group: pa.Table, index: dict, min_cosine: float, reach: float) ->
     place = group.column("list")[0].as_py()
     books = index.get(raw.shape[1])
     if books:
-        centre, codebooks = books[0][place], books[1]
+        centre, codebooks = books.centre(np.int64(place)), books.codebooks
         coded, tables = np.zeros((len(member), raw.shape[1])), []
         cuts = np.cumsum([0] + [b.shape[1] for b in codebooks])
         for book, a, b in zip(codebooks, cuts, cuts[1:]):

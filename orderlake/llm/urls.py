@@ -5,16 +5,15 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.storage import Scratch
 
-# Characters that the models tell apart: letters, one for all digits, five marks, one for all others,
-# and the start. With grams of four, a model has 34 ** 4 entries at most (about 1.3 million).
-MARKS = "./-_$"
-LONGEST = 4
-PRIOR = 4.0
+# Marks put before and after each URL.
+START, END = "\x02", "\x03"
+# How much the next shorter context counts beside what was seen after a context, and a character never seen.
+PRIOR, UNSEEN = 4.0, 1 / 256
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -38,73 +37,75 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str]) ->
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored. A matching rule decides; its
     longest match wins. URLs without a rule are judged by two character models, one of the URLs that
-    rules allow and one of those they block: smoothed Markov models that use, for each character, the
-    longest context seen (three characters at most). ``score`` is the log-likelihood difference per
+    rules allow and one of those they block: smoothed Markov models of the whole URL that use, for each
+    character, the longest context that was seen with it more than once. Contexts lengthen for as long as
+    any repeat, so more URLs teach longer ones. ``score`` is the log-likelihood difference per
     character; from a threshold on, a URL is allowed. The threshold is the one that errs least, both
     kinds counting alike, on a fifth of the ruled URLs that the models haven't seen. Null or empty
     URLs are judged like any other. Without ruled URLs of both kinds, every score is 0 and allows.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     host, path = url_parts(F.col("url"))
-    ruled = pages.select("page_id", host.alias("host"), path.alias("path"), F.crc32(F.coalesce("url", F.lit(""))).alias("fold"))
+    url = F.coalesce("url", F.lit(""))
+    ruled = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"), F.crc32(url).alias("fold"))
     ruled = ruled.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block]))
-    ruled = ruled.withColumn("allowed", F.col("rule").isin(list(allow)))
-    folded = F.translate(F.lower(F.concat("host", "path")), string.digits, "0" * 10)
-    text = F.concat(F.lit("^"), F.regexp_replace(folded, r"[^a-z0./_-]", "?"), F.lit("$"))
-    # For each character, itself with 0, 1, 2 and 3 characters before it.
-    grams = F.transform(F.sequence(F.lit(2), F.length("text")), lambda k: F.struct(
-        *[F.when(k >= n, F.substring(F.col("text"), k - n + 1, F.lit(n))).alias(f"g{n}") for n in range(1, LONGEST + 1)]))
-    spelt = ruled.withColumn("text", text)
-
-    learnt = spelt.where("rule is not null and fold % 5 <> 0").select("allowed", F.explode(grams).alias("g"))
-    counts = learnt.select("allowed", F.explode(F.array(*[f"g.g{n}" for n in range(1, LONGEST + 1)])).alias("gram"))
-    model = _model(counts.where("gram is not null").groupBy("gram").agg(
-        F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b")), scratch)
-
-    scored = spelt.select("page_id", "host", "path", "rule", "allowed", "fold", "text",
-                          F.posexplode(grams).alias("at", "g"))
-    for n in range(1, LONGEST + 1):
-        # Bounded by the alphabet, whatever the number of pages.
-        level = F.broadcast(model.where(F.length("gram") == n).select(F.col("gram").alias(f"k{n}"), F.col("ratio").alias(f"r{n}")))
-        scored = scored.join(level, F.col(f"g.g{n}") == F.col(f"k{n}"), "left")
-    ratio = F.coalesce(*[f"r{n}" for n in range(LONGEST, 0, -1)], F.lit(0.0))
-    scored = scratch.write(scored.groupBy("page_id", "host", "path", "rule", "allowed", "fold").agg(
-        F.avg(ratio).alias("score"), F.count_if(F.col("at") == 0).cast("int").alias("rows")), "scored")
-    least = _threshold(scored.where("rule is not null and fold % 5 = 0"))
+    ruled = scratch.write(ruled.withColumns({"allowed": F.col("rule").isin(list(allow)), "row": F.monotonically_increasing_id()}), "ruled")
+    spelt = ruled.withColumn("letters", F.split(F.concat(F.lit(START), "url", F.lit(END)), ""))
+
+    levels = _models(spelt.where("rule is not null and fold % 5 <> 0").select("allowed", "letters"), scratch)
+    scored = spelt.select("row", F.explode(F.transform(F.sequence(F.lit(2), F.size("letters")), lambda at: F.struct(
+        F.lit(0).alias("g0"), *[F.when(at >= n, _gram(at, n)).alias(f"g{n}") for n in levels]))).alias("g")).select("row", "g.*")
+    for n, level in levels.items():
+        # Spark broadcasts a level while its table is small, and shuffles both sides beyond.
+        scored = scored.join(level.select(F.col("gram").alias(f"g{n}"), F.col("ratio").alias(f"r{n}")), f"g{n}", "left").drop(f"g{n}")
+    ratio = F.coalesce(*[f"r{n}" for n in reversed(levels)], F.lit(0.0))
+    judged = scratch.write(ruled.drop("url").join(scored.groupBy("row").agg(F.avg(ratio).alias("score")), "row"), "scored")
+    least = _threshold(judged.where("rule is not null and fold % 5 = 0"))
     verdict = F.when(F.coalesce("allowed", F.col("score") >= least), "allow").otherwise("block")
-    # Rows that repeat a page were scored together.
-    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score",
-                         F.explode(F.sequence(F.lit(1), "rows"))).drop("col")
-
-
-def _model(counts: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each gram seen, the log ratio of its last character's probability after the others: (gram, ratio)."""
-    counts = scratch.write(counts, "counts")
-    contexts = counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"), F.length("gram").alias("n")).agg(
-        F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
-    lower, levels = None, []
-    for n in range(1, LONGEST + 1):
-        level = counts.where(F.length("gram") == n).join(contexts.where(F.col("n") == n), F.expr("left(gram, length(gram) - 1)") == F.col("context"))
-        if lower is None:
-            level = level.withColumns({"less_a": F.lit(1 / 34), "less_b": F.lit(1 / 34)})
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
+
+
+def _gram(at: Column, n: int) -> Column:
+    """A key for the ``n`` letters up to place ``at``."""
+    return F.xxhash64(F.slice("letters", at - (n - 1), F.lit(n)))
+
+
+def _models(learnt: DataFrame, scratch: Scratch) -> dict[int, DataFrame]:
+    """By length, the grams seen more than once: (gram, pa, pb, ratio).
+
+    ``pa`` and ``pb`` are the probabilities of a gram's last letter after the others in allowed and in
+    blocked URLs, ``ratio`` the logarithm of their quotient. Lengths grow by one up to 6 and double then.
+    """
+    kinds = learnt.agg(F.count_if("allowed"), F.count_if(~F.col("allowed"))).first()
+    levels: dict[int, DataFrame] = {}
+    n, before = 1, 0
+    while all(kinds):
+        places = F.when(F.size("letters") >= max(2, n), F.sequence(F.lit(max(2, n)), F.size("letters")))
+        grams = learnt.select("allowed", F.explode(F.transform(places, lambda at: F.struct(
+            _gram(at, n).alias("gram"), _gram(at - 1, n - 1).alias("context"), _gram(at, before).alias("shorter")))).alias("g"))
+        counts = grams.groupBy("g.gram", "g.context", "g.shorter").agg(
+            F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b"))
+        # One row for each letter that follows a context.
+        after = Window.partitionBy("context")
+        seen = counts.withColumns({"all_a": F.sum("a").over(after), "all_b": F.sum("b").over(after)}).where("a + b > 1")
+        if levels:
+            seen = seen.join(levels[before].select(F.col("gram").alias("shorter"), F.col("pa").alias("less_a"), F.col("pb").alias("less_b")), "shorter")
         else:
-            level = level.join(lower.select(F.col("gram").alias("shorter"), F.col("pa").alias("less_a"), F.col("pb").alias("less_b")),
-                               F.expr("right(gram, length(gram) - 1)") == F.col("shorter"))
-        lower = scratch.write(level.select("gram", ((F.col("a") + PRIOR * F.col("less_a")) / (F.col("all_a") + PRIOR)).alias("pa"),
-                                           ((F.col("b") + PRIOR * F.col("less_b")) / (F.col("all_b") + PRIOR)).alias("pb")), f"order-{n}")
-        levels.append(lower)
-    model = levels[0]
-    for level in levels[1:]:
-        model = model.unionByName(level)
-    both = counts.agg(F.sum("a") > 0, F.sum("b") > 0).first()
-    return model.select("gram", (F.log("pa") - F.log("pb") if all(both) else F.lit(0.0)).alias("ratio"))
+            seen = seen.withColumns({"less_a": F.lit(UNSEEN), "less_b": F.lit(UNSEEN)})
+        level = seen.select("gram", *[((F.col(x) + PRIOR * F.col(f"less_{x}")) / (F.col(f"all_{x}") + PRIOR)).alias(f"p{x}") for x in "ab"])
+        level = scratch.write(level.withColumn("ratio", F.log("pa") - F.log("pb")), f"letters-{n}")
+        if level.isEmpty():
+            break
+        levels[n] = level
+        n, before = n + 1 if n < 6 else 2 * n, n
+    return levels
 
 
 def _threshold(held_out: DataFrame) -> float:
     """The score from which on to allow, from a histogram of 1,001 steps at most."""
     step = F.greatest(F.lit(-500), F.least(F.lit(500), F.floor(F.col("score") * 100))).cast("int")
     rows = sorted(held_out.groupBy(step.alias("step")).agg(
-        F.sum(F.when(F.col("allowed"), F.col("rows")).otherwise(0)), F.sum(F.when(F.col("allowed"), 0).otherwise(F.col("rows")))).collect())
+        F.count_if("allowed"), F.count_if(~F.col("allowed"))).collect())
     good, bad = sum(r[1] for r in rows), sum(r[2] for r in rows)
     if not good or not bad:
         return 0.0

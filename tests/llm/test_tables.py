@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -39,6 +42,23 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, per_list, members):
     assert got == {i: (links[i], find(i)) for i in links}
 
 
+@pytest.mark.parametrize("per_list", [20, 2])
+def test_probed_lists_hold_nearly_all_linked_vectors(monkeypatch, per_list):
+    monkeypatch.setattr(embeddings, "CENTROIDS", 64)
+    rng = np.random.default_rng(2)
+    first = rng.normal(size=(1500, 32))
+    rows = embeddings._unit(np.concatenate([first, first + 0.3 * rng.normal(size=first.shape)]))
+    index = embeddings._fitted(rows[:2000], len(rows) // per_list, 0.93, 0.99)
+    assert len(index.coarse) == 2  # more lists than one part's centroids can name
+    near = embeddings._nearest(rows, index.coarse, index.probes)
+    linked = np.argwhere(rows @ rows.T >= 0.93)
+    linked = linked[linked[:, 0] != linked[:, 1]]
+    assert len(linked) > 1000 and (near[linked[:, 0]] == near[linked[:, 1], :1]).any(1).mean() >= 0.95
+    # Nearest first, by distance to the whole centre.
+    far = np.linalg.norm(rows[:50, None] - index.centre(near[:50]), axis=2)
+    assert (np.diff(far, axis=1) >= -1e-9).all()
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
@@ -63,6 +83,44 @@ def test_url_models_follow_what_rules_decided(spark):
     assert urls.judge_urls(spark.createDataFrame([], "page_id int, url string"), ["good/"], ["bad/"]).count() == 0
 
 
+def test_urls_that_differ_in_a_digit_or_query_are_told_apart(spark):
+    rows = [(k, f"http://a.{'good' if k % 2 else 'bad'}/{k // 2}/{7 if k % 2 else 3}?from={'feed' if k % 2 else 'spam'}") for k in range(200)]
+    rows += [(900, "http://a.net/5/7"), (901, "http://a.net/5/3"), (902, "http://a.net/?from=feed"), (903, "http://a.net/?from=spam"),
+             (904, "http://a.net/" + "x/3" * 3000), (905, None), (905, None)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), ["good/"], ["bad/"]).collect()
+    score = {r.page_id: r.score for r in got}
+    assert len(got) == len(rows) and score[900] > score[901] and score[902] > score[903]
+
+
+def test_url_scores_equal_a_count_of_all_contexts(spark):
+    rng = random.Random(3)
+    rows = [(k, f"h://{'g' if k % 3 else 'b'}/{''.join(rng.choices('ab1', k=rng.randrange(9)))}") for k in range(60)] + [(60, "h://c/ab1ab1"), (61, "")]
+    got = {r.page_id: r.score for r in urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), ["g/"], ["b/"]).collect()}
+    text = {k: urls.START + u + urls.END for k, u in rows}
+    learnt = [(text[k], "/g/" in u) for k, u in rows if ("/g/" in u or "/b/" in u) and zlib.crc32(u.encode()) % 5]
+    lengths = [1, 2, 3, 4, 5, 6, 12, 24]
+
+    def seen(gram: str, kind: bool) -> int:
+        return sum(t[k - len(gram):k] == gram for t, good in learnt if good == kind for k in range(max(2, len(gram)), len(t) + 1))
+
+    def followed(context: str, kind: bool) -> int:
+        n = len(context) + 1
+        return sum(t[k - n:k - 1] == context for t, good in learnt if good == kind for k in range(max(2, n), len(t) + 1))
+
+    @cache
+    def chance(gram: str, kind: bool) -> float:
+        shorter = [n for n in lengths if n < len(gram)]
+        less = chance(gram[-shorter[-1]:], kind) if shorter else urls.UNSEEN
+        return (seen(gram, kind) + urls.PRIOR * less) / (followed(gram[:-1], kind) + urls.PRIOR)
+
+    for k, t in text.items():
+        ratios = []
+        for end in range(2, len(t) + 1):
+            known = [g for n in lengths if n <= end and seen(g := t[end - n:end], True) + seen(g, False) > 1]
+            ratios.append(math.log(chance(known[-1], True) / chance(known[-1], False)) if known else 0.0)
+        assert got[k] == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
+
+
 def test_archives_give_back_every_page(spark, scratch):
     page = "<p>é</p>" * 300
     rows = [(k, f"http://a/{k} ü\r\nx", page + str(k % 5)) for k in range(40)] + [(50, None, None), (51, "u", ""), (52, "u", "small"), (53, "u", "small")]
