@@ -12,11 +12,16 @@ from orderlake.llm import decontaminate, jaccard, packing, secret_scan, tokens,
 from orderlake.llm.storage import Scratch
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns in one, so that none clashes with a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("others"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score under 0.5; those without text score as empty ones do."""
-    names = docs.columns
+    columns = [F.col(name if name == "text" else f"others.{name}") for name in docs.columns]
     model = toxicity.fit(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_texts(docs, model).where("score < 0.5").select(*names)
+    return toxicity.score_texts(_apart(docs), model).where("score < 0.5").select(*columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret."""
-    found = secret_scan.find_secrets(docs, secret_scan.fit(docs))
-    return secret_scan.redacted(found).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = secret_scan.find_secrets(_apart(docs), secret_scan.fit(docs))
+    columns = {name: F.col(f"others.{name}") for name in docs.columns} | {
+        "text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return secret_scan.redacted(found).select(*[columns[name].alias(name) for name in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
