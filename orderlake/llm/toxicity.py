@@ -16,12 +16,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderlake.llm.storage import Scratch, with_small_batches
 
-_TOKENS = re.compile(r"[^\W\d_]+|[.!?;\n]")
+# Words, contracted negations (won't) in one piece, and ends of clauses.
+_TOKENS = re.compile(r"[^\W\d_]+(?:['’]t\b)?|[.!?;\n]")
 _ENDS = frozenset(".!?;\n")
 # Word classes of the grammar besides insults, which are learned: English, German, French, Spanish.
 TARGETS = frozenset("you your yourself he she they him her them du dich dir ihr er sie euch tu toi vous il elle ils eux "
                     "usted ustedes tú ti él ella ellos".split())
-NEGATIONS = frozenset("not no never nobody isn aren wasn don doesn nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
+NEGATIONS = frozenset("not no never nobody nicht kein keine nie pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says called calls wrote claimed quoted sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
 THREATS = frozenset("kill hurt destroy punch shoot töten umbringen schlagen tuer frapper détruire matar golpear destruir".split())
 # Factors that a clause's patterns put on what follows: seen words change the state, states weigh insults.
@@ -74,7 +75,7 @@ class Model:
         score, negated, reported, threat, aimed = 0.0, 0, 0, False, False
         for token in tokens:
             weight = weights.get(token)
-            if token in NEGATIONS:
+            if token in NEGATIONS or token.endswith(("'t", "’t")):
                 negated = REACH + 1
             elif token in REPORTS:
                 reported = REACH + 1
@@ -103,16 +104,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20000) -> Model:
     """Learn insults and the calibration from labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored). At most ``max_rows`` labelled
-    texts are used, in the order of a hash of their ids. A word counts as an insult when far more of the
+    texts are used, in the order of a hash of their ids. Equal texts count once, as toxic if any label says so. A word counts as an insult when far more of the
     toxic texts have it, beyond chance, and a stem when far more of them have it with several endings.
     The weight is the lower bound of that log ratio.
     Without labels of both kinds, every text scores the share of toxic labels (0.5 without any).
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
-    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # Bounded by max_rows: two short columns.
-    texts = scratch.write(with_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled")
+    texts = scratch.write(with_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                          .groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
