@@ -249,6 +249,34 @@ def test_unannounced_secrets_are_found_where_no_text_announces_one(spark):
     assert not any(s[1] == start for s in found[101])
 
 
+def test_secrets_are_learnt_from_every_candidate_of_every_text(spark, monkeypatch):
+    # Made-up codes: ten candidates in each of 5,000 texts, the last one announced.
+    rng = random.Random(10)
+    code = lambda letters: "".join(rng.choices(letters, k=20))
+    rows = [(k, " ".join([code("aeioulmnrst") for _ in range(9)] + [f"password={code('0123456789abcdef')}"])) for k in range(5000)]
+    seen = []
+
+    def counted(ask, *args):
+        seen.append(sum(ask(secret_scan._Block.counts)))
+
+    monkeypatch.setattr(secret_scan, "_learnt", counted)
+    monkeypatch.setattr(secret_scan, "BLOCK", 20000)
+    secret_scan.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    others, secrets = seen[0].sum(0)
+    # Each text: nine others and a made-up one; its finding with and without its announcement, and a made-up value.
+    assert (others, secrets) == (50000, 15000)
+
+
+def test_blocks_of_examples_train_one_network():
+    # Made-up codes: those of secrets have higher numbers.
+    rng = np.random.default_rng(4)
+    wanted = rng.random(4000) < 0.3
+    codes = (rng.integers(1, 40, (4000, 76)) + 20 * wanted[:, None]).astype(np.uint8)
+    blocks = [secret_scan._Block(k, codes[k::4], wanted[k::4], np.arange(1000) % 5 == 0) for k in range(4)]
+    network = secret_scan._learnt(lambda work: [work(x) for x in blocks], 0.95, 10)
+    assert ((network.probabilities(codes) >= 0.5) == wanted).mean() > 0.99
+
+
 def test_threshold_keeps_the_recall_asked_for_where_secrets_look_like_others():
     # Made-up codes that say nothing of the label, one in ten a secret.
     rng = np.random.default_rng(3)
