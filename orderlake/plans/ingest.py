@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audits, events, loads
-from ..operators.dedup import new_rows
+from ..operators.dedup import named_by, new_rows
 from ..schemas import ORDER_EVENT
 from ..session import ensure_checkpoint_dir, materialize, new_work_dir, temporary_tables
 from ..sources.topics import read_topic_dumps
@@ -42,6 +42,8 @@ class IngestResult:
 
 
 PLACE = ["topic", "partition", "offset"]
+# What only orders that wait need of their message.
+MESSAGE = ["key", "value", "timestamp", "timestampType"]
 
 
 def load_dimensions(staged: DataFrame, wh: Warehouse, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +87,9 @@ def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime, before_facts: C
 
     arrived = events.valid_events(staged, ORDER_EVENT)
     waiting = wh.table("pending_orders")
-    fresh = new_rows(arrived, waiting, PLACE).withColumn("_waited", F.lit(False))
-    tagged = loads.with_entity_ids(fresh.unionByName(waiting.withColumn("_waited", F.lit(True))), wh.table("dim_customers"), wh.table("dim_products"))
+    orders = new_rows(arrived, waiting, PLACE).withColumn("_waited", F.lit(False)).unionByName(waiting.withColumn("_waited", F.lit(True)))
+    # Messages are several times as large as the order in them, so the joins go without.
+    tagged = loads.with_entity_ids(orders.drop(*MESSAGE), wh.table("dim_customers"), wh.table("dim_products"))
     tagged = materialize(tagged, "orders")
     facts, locations = load_facts(tagged.where("orphan_reason is null"), wh, now, before_facts)
 
@@ -94,7 +97,7 @@ def ingest(envelope: DataFrame, wh: Warehouse, now: dt.datetime, before_facts: C
     orphan = F.col("orphan_reason").isNotNull()
     new_orphans, gone = tagged.agg(F.count_if(orphan & ~F.col("_waited")), F.count_if(~orphan & F.col("_waited"))).first()
     if new_orphans or gone:
-        wh.replace("pending_orders", tagged.where(orphan))
+        wh.replace("pending_orders", named_by(orders, tagged.where(orphan), [*PLACE, "customer_uuid", "product_uuid"], null_safe=True))
     wh.append("rejects", invalid)
     counts = {"dim_customers": customers.count(), "dim_products": products.count(), "dim_locations": locations.count(),
               "fact_orders": facts.count(), "rejects": new_orphans + invalid.count()}

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from orderlake.plans import ingest as ingest_jobs
-from orderlake.schemas import CUSTOMER_EVENT, ORDER_EVENT, PRODUCT_EVENT
+from orderlake.schemas import CUSTOMER_EVENT, ENVELOPE, ORDER_EVENT, PRODUCT_EVENT
 from orderlake.sources.topics import read_topic_dumps, write_envelope_files
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import ingest as stream_jobs
 
 from .conftest import data_dir
 from .test_events import expected_reason
+from .test_reject_recovery import customer, order, product
 
 NOW = dt.datetime(2026, 6, 1, 12, 0)
 
@@ -126,6 +127,17 @@ def test_stream_gives_the_same_rows_for_any_order_of_topics(spark, tmp_path):
     assert rows[0] == rows[1]
 
 
+def test_only_waiting_orders_take_their_messages_along(spark, scratch, monkeypatch):
+    # Made-up messages: the second order's customer is unknown.
+    sent = [product(1, "p"), customer(1, "c1", 30), order(1, "o1", "c1"), order(2, "o2", "c2")]
+    written, real = {}, ingest_jobs.materialize
+    monkeypatch.setattr(ingest_jobs, "materialize", lambda df, label: written.setdefault(label, real(df, label)))
+    wh = Warehouse(spark, root=scratch)
+    ingest_jobs.ingest(spark.createDataFrame(sent, ENVELOPE), wh, NOW)
+    assert not {"key", "value"} & set(written["orders"].columns) and written["orders"].count() == 2
+    assert [(r.order_uuid, bytes(r.value)) for r in wh.table("pending_orders").collect()] == [("o2", sent[3][1])]
+
+
 def test_small_load_does_not_shuffle_all_fact_keys(spark):
     from orderlake.operators.dedup import named_by
     from orderlake.session import materialize
