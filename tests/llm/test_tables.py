@@ -92,6 +92,20 @@ def test_urls_that_differ_in_a_digit_or_query_are_told_apart(spark):
     assert len(got) == len(rows) and score[900] > score[901] and score[902] > score[903]
 
 
+def test_letters_of_urls_are_not_shuffled_one_by_one(spark, monkeypatch):
+    plans, write = {}, urls.Scratch.write
+
+    def noted(self, frame, label):
+        plans[label] = frame._jdf.queryExecution().executedPlan().toString()
+        return write(self, frame, label)
+
+    monkeypatch.setattr(urls.Scratch, "write", noted)
+    rows = [(k, f"http://a.{'good' if k % 2 else 'bad'}/{k % 7}") for k in range(50)]
+    assert urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string"), ["good/"], ["bad/"]).count() == 50
+    # Below the explosion into letters, URLs are shuffled; above it, no exchange.
+    assert "Generate" not in plans["scored"] and plans["scores"].index("Exchange") > plans["scores"].index("Generate")
+
+
 def test_url_scores_equal_a_count_of_all_contexts(spark):
     rng = random.Random(3)
     rows = [(k, f"h://{'g' if k % 3 else 'b'}/{''.join(rng.choices('ab1', k=rng.randrange(9)))}") for k in range(60)] + [(60, "h://c/ab1ab1"), (61, "")]
