@@ -49,16 +49,16 @@ def predictive(model):
         sizes = unpacked(row.sizes, np.int32)
         words = np.repeat(unpacked(row.words, np.uint64), sizes)
         tables = [unpacked(x, np.int32) for x in row.tables]
+        before = [int(x) for x in (*model.frequent, *unpacked(row.others, np.uint64))]
         for k, (w, u, c) in enumerate(zip(words, unpacked(row.contexts, np.int32), unpacked(row.counts))):
-            count[int(w), int(u)] = int(c)
-            seats[int(w)][int(u)] = [int(t[k]) for t in tables]
+            count[int(w), before[u]] = int(c)
+            seats[int(w)][before[u]] = [int(t[k]) for t in tables]
         for k, w in enumerate(unpacked(row.words, np.uint64)):
             roots[int(w)] = [int(unpacked(x)[k]) for x in row.roots]
-    own = {int(w): k for k, w in enumerate(model.frequent)}
     samples = range(len(model.root))
 
     def chance(word, before):
-        u, out = own.get(print_of(before), len(own)), 0
+        u, out = print_of(before), 0
         customers = sum(c for (_, v), c in count.items() if v == u)
         for s in samples:
             all_tables = sum(x[s] for by in seats.values() for x in by.values())
@@ -93,6 +93,13 @@ def test_scores_equal_predictive_probabilities(spark, settings):
         assert got[k].score == pytest.approx(sum(math.log10(chance(w, b)) for b, w in zip([None, *words], words)), abs=1e-6)
 
 
+def test_rare_words_have_their_own_followers(spark):
+    texts = [f"{a}{k} {b}{k}" for k in range(40) for a, b in ("px", "qy") for _ in range(3)]
+    model = word_model.fit(table(spark, texts), rarest=10)
+    got = {r.doc_id: r.score for r in word_model.score_texts(table(spark, ["p7 x7", "p7 x8", "p8 x7"]), model).collect()}
+    assert len(model.frequent) == 1 and got[0] > max(got[1], got[2]) + 1
+
+
 def test_order_of_words_lowers_perplexity(spark):
     model = word_model.fit(table(spark, made_up_texts(1, 400)))
     got = word_model.score_texts(table(spark, made_up_texts(2, 60)), model).collect()
