@@ -22,6 +22,8 @@ _KEEP = np.array([(1 << 8 * k) - 1 for k in range(8)] + [(1 << 64) - 1], np.uint
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _R29, _R32 = np.uint64(29), np.uint64(32)
 _LONG_WORD = 256
+# Marks blocks that hold values themselves, not their differences.
+_AS_THEY_ARE = 1 << 63
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -126,22 +128,24 @@ def window_starts(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return first[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts), text
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Integers as compressed differences, byte plane by byte plane; short for sorted values."""
+def packed(values: np.ndarray, ordered: bool = True) -> bytes:
+    """Integers as compressed byte planes: of their differences, which are short for sorted values, or else of themselves."""
     if not len(values):
         return b""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(len(steps), -1).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    kept = np.diff(values, prepend=values.dtype.type(0)) if ordered else np.ascontiguousarray(values)
+    planes = np.ascontiguousarray(kept.view(np.uint8).reshape(len(kept), -1).T)
+    return (len(values) | (0 if ordered else _AS_THEY_ARE)).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
     """The integers that ``packed`` wrote."""
     if not data:
         return np.zeros(0, dtype)
-    n, width = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
+    head, width = int.from_bytes(data[:8], "little"), np.dtype(dtype).itemsize
+    n = head & ~_AS_THEY_ARE
     planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(width, n).T).view(dtype).ravel(), dtype=dtype)
+    kept = np.array(planes.reshape(width, n).T, order="C").view(dtype).ravel()
+    return kept if head & _AS_THEY_ARE else np.cumsum(kept, dtype=dtype)
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

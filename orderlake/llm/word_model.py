@@ -25,6 +25,7 @@ _UNIT = 2.0 ** -30
 _COUNTS = "part long, salt long, words binary, sizes binary, contexts binary, counts binary, others binary"
 _MODEL = _COUNTS + ", tables array<binary>, roots array<binary>"
 _OTHERS = "house long, others binary, totals array<binary>"
+_AFTER = "house long, before binary, words binary, rare binary, places binary, docs binary"
 _ASKED = "part long, salt long, words binary, sizes binary, contexts binary, places binary, docs binary, others binary, totals array<binary>"
 
 
@@ -134,10 +135,10 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     spread = np.maximum(model.shares, 1)
     asked = docs.mapInArrow(partial(_slice_tokens, model.frequent, spread, model.others is not None), _ASKED)
     if model.others is not None:
-        shown, samples = len(model.frequent), len(model.root)
-        after = docs.mapInArrow(partial(_after_others, model.frequent, model.houses), "house long, before binary, words binary, docs binary")
+        frequent, samples = model.frequent, len(model.root)
+        after = docs.mapInArrow(partial(_after_others, frequent, model.houses), _AFTER)
         asked = asked.unionAll(model.others.groupBy("house").cogroup(after.groupBy("house")).applyInArrow(
-            lambda totals, texts: _with_totals(totals, texts, shown, samples, spread), _ASKED))
+            lambda totals, texts: _with_totals(totals, texts, frequent, samples, spread), _ASKED))
     copies = F.get(F.array(*[F.lit(int(x)) for x in spread]), F.col("part").cast("int")) if len(spread) < 1000 else None
     if copies is None:
         of_part = docs.sparkSession.createDataFrame([(k, int(x)) for k, x in enumerate(spread) if x > 1], "part long, copies int")
@@ -213,7 +214,12 @@ def _counted(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None
 
 
 def _small(values: np.ndarray) -> bytes:
-    return packed(values.astype(np.int32))
+    return packed(values.astype(np.int32), ordered=False)
+
+
+def _sums(values: np.ndarray) -> list[bytes]:
+    """Each row of a table of counts or sums, which come in no order."""
+    return [packed(x, ordered=False) for x in values]
 
 
 def _slice_counts(frequent: np.ndarray, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +234,7 @@ def _slice_counts(frequent: np.ndarray, parts: int, batches: Iterator[pa.RecordB
         for part, at in dealt((words % np.uint64(parts)).astype(np.int64)):
             pairs = _ranges(first[at], sizes[at])
             own, used = _renumbered(contexts[pairs], len(frequent))
-            rows.append((part, salt, packed(words[at]), _small(sizes[at]), _small(own), packed(counts[pairs]), packed(others[used])))
+            rows.append((part, salt, packed(words[at]), _small(sizes[at]), _small(own), packed(counts[pairs], ordered=False), packed(others[used])))
         yield _batch(rows, _COUNTS)
 
 
@@ -259,7 +265,7 @@ def _gathered(group: pa.Table, frequent: int) -> tuple[np.ndarray, ...]:
 
 def _merged_counts(group: pa.Table, frequent: int) -> pa.Table:
     words, sizes, contexts, counts, others = _gathered(group, frequent)
-    row = (group["part"][0].as_py(), group["salt"][0].as_py(), packed(words), _small(sizes), _small(contexts), packed(counts), packed(others))
+    row = (group["part"][0].as_py(), group["salt"][0].as_py(), packed(words), _small(sizes), _small(contexts), packed(counts, ordered=False), packed(others))
     return pa.Table.from_batches([_batch([row], _COUNTS)])
 
 
@@ -322,8 +328,9 @@ def _seated(group: pa.Table, hyper: Hyper, parts: int, frequent: int, samples: i
                                      hyper.discount, numbers, random)
         if turn >= burn_in:
             upward = np.add.reduceat(tables, first)
-            kept.append((_small(tables), packed(np.minimum(roots, upward))))
-    row = (part, 0, packed(words), _small(sizes), _small(contexts), packed(counts), packed(others), [x for x, _ in kept], [x for _, x in kept])
+            kept.append((_small(tables), packed(np.minimum(roots, upward), ordered=False)))
+    row = (part, 0, packed(words), _small(sizes), _small(contexts), packed(counts, ordered=False), packed(others),
+           [x for x, _ in kept], [x for _, x in kept])
     return pa.Table.from_batches([_batch([row], _MODEL)])
 
 
@@ -350,13 +357,13 @@ def _other_totals(frequent: int, houses: int, batches: Iterator[pa.RecordBatch])
             rest = contexts >= frequent
             n = np.stack([np.bincount(contexts[rest] - frequent, x[rest], len(others)).astype(np.int64)
                           for x in (unpacked(row["counts"]), *[unpacked(x, np.int32) for x in row["tables"]])])
-            yield _batch([(house, packed(others[at]), [packed(x) for x in n[:, at]]) for house, at in dealt((others % np.uint64(houses)).astype(np.int64))],
+            yield _batch([(house, packed(others[at]), _sums(n[:, at])) for house, at in dealt((others % np.uint64(houses)).astype(np.int64))],
                          _OTHERS)
 
 
 def _merged_totals(group: pa.Table) -> pa.Table:
     others, totals = _summed([(unpacked(r["others"], np.uint64), np.stack([unpacked(x) for x in r["totals"]])) for r in group.to_pylist()])
-    return pa.Table.from_batches([_batch([(group["house"][0].as_py(), packed(others), [packed(x) for x in totals])], _OTHERS)])
+    return pa.Table.from_batches([_batch([(group["house"][0].as_py(), packed(others), _sums(totals))], _OTHERS)])
 
 
 def _slice_tokens(frequent: np.ndarray, spread: np.ndarray, split: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -387,7 +394,7 @@ def _by_part(tokens: np.ndarray, contexts: np.ndarray, text: np.ndarray, ids: np
         own, extra = contexts[some], (b"", [])
         if others is not None:
             own, used = _renumbered(own, frequent)
-            extra = packed(others[used]), [packed(x) for x in totals[:, used]]
+            extra = packed(others[used]), _sums(totals[:, used])
         rows.append((part, salt % int(spread[part]), packed(words[at]), _small(sizes[at]), _small(own), _small(places), packed(ids[docs]), *extra))
     return _batch(rows, _ASKED)
 
@@ -398,22 +405,37 @@ def _after_others(frequent: np.ndarray, houses: int, batches: Iterator[pa.Record
         tokens, before, text = _tokens(batch)
         rest = np.flatnonzero(_contexts(before, frequent)[0] >= len(frequent))
         rest = rest[np.argsort(before[rest], kind="stable")]
-        tokens, before, docs = tokens[rest], before[rest], batch.column("doc_id").to_numpy()[text[rest]]
-        yield _batch([(house, packed(before[at]), packed(tokens[at]), packed(docs[at])) for house, at in dealt((before % np.uint64(houses)).astype(np.int64))],
-                     "house long, before binary, words binary, docs binary")
+        tokens, before, text = tokens[rest], before[rest], batch.column("doc_id").to_numpy()[text[rest]]
+        rows = []
+        for house, at in dealt((before % np.uint64(houses)).astype(np.int64)):
+            # Most are frequent words, whose place in their list is much shorter than a fingerprint.
+            words, rare = _contexts(tokens[at], frequent)
+            docs, places = np.unique(text[at], return_inverse=True)
+            rows.append((house, packed(before[at]), _small(words), packed(rare), _small(places), packed(docs)))
+        yield _batch(rows, _AFTER)
+
+
+def _words_of(places: np.ndarray, frequent: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The fingerprints of words numbered by ``_contexts``."""
+    out, rest = np.empty(len(places), np.uint64), places >= len(frequent)
+    out[~rest], out[rest] = frequent[places[~rest]], others[places[rest] - len(frequent)]
+    return out
 
 
-def _with_totals(seats: pa.Table, texts: pa.Table, frequent: int, samples: int, spread: np.ndarray) -> pa.Table:
+def _with_totals(seats: pa.Table, texts: pa.Table, frequent: np.ndarray, samples: int, spread: np.ndarray) -> pa.Table:
     """A house's tokens, dealt to the parts of their words with the totals of their restaurants."""
-    before, tokens = (joined(texts[x].to_pylist(), np.uint64) for x in ("before", "words"))
+    before, tokens, docs = joined(texts["before"].to_pylist(), np.uint64), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row in texts.select(["words", "rare", "places", "docs"]).to_pylist():
+        tokens.append(_words_of(unpacked(row["words"], np.int32), frequent, unpacked(row["rare"], np.uint64)))
+        docs.append(unpacked(row["docs"])[unpacked(row["places"], np.int32)])
     others, place = np.unique(before, return_inverse=True)
     totals = np.zeros((samples + 1, len(others)), np.int64)
     for row in seats.to_pylist():
         _, here, there = np.intersect1d(others, unpacked(row["others"], np.uint64), assume_unique=True, return_indices=True)
         totals[:, here] = np.stack([unpacked(x) for x in row["totals"]])[:, there]
-    ids, text = np.unique(joined(texts["docs"].to_pylist(), np.int64), return_inverse=True)
+    ids, text = np.unique(np.concatenate(docs), return_inverse=True)
     salt = int(others[0] >> np.uint64(1)) if len(others) else 0
-    return pa.Table.from_batches([_by_part(tokens, frequent + place, text, ids, spread, salt, frequent, others, totals)])
+    return pa.Table.from_batches([_by_part(np.concatenate(tokens), len(frequent) + place, text, ids, spread, salt, len(frequent), others, totals)])
 
 
 def _answered(seating: pa.Table, texts: pa.Table, shards: int, hyper: Hyper, tokens: int, words: int, customers: np.ndarray,
@@ -477,7 +499,7 @@ def _answered(seating: pa.Table, texts: pa.Table, shards: int, hyper: Hyper, tok
     if not found:
         return pa.table({"shard": pa.array([], pa.int64()), "docs": pa.array([], pa.binary()), "sums": pa.array([], pa.list_(pa.binary()))})
     docs, sums = _summed(found)
-    rows = [(shard, packed(docs[at]), [packed(x) for x in sums[:, at]]) for shard, at in dealt(docs % shards)]
+    rows = [(shard, packed(docs[at]), _sums(sums[:, at])) for shard, at in dealt(docs % shards)]
     return pa.Table.from_batches([_batch(rows, "shard long, docs binary, sums array<binary>")])
 
 

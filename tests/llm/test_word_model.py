@@ -100,6 +100,17 @@ def test_rare_words_have_their_own_followers(spark):
     assert len(model.frequent) == 1 and got[0] > max(got[1], got[2]) + 1
 
 
+def test_tokens_after_rare_words_travel_in_few_bytes():
+    import pyarrow as pa
+    rng = random.Random(3)
+    words = [f"rare{rng.randrange(10 ** 9)} {rng.choice('abcdefgh')}" for _ in range(20000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": [" ".join(words[k::200]) for k in range(200)]})
+    frequent = np.sort(np.array([print_of(x) for x in "abcdefgh"], np.uint64))
+    sent = [x for b in word_model._after_others(frequent, 3, iter([batch])) for c in b.columns[1:] for x in c.to_pylist()]
+    # A fingerprint has 8 bytes, so that of the word before leaves 3 for the token and its text.
+    assert sum(map(len, sent)) < 11 * 20000
+
+
 def test_order_of_words_lowers_perplexity(spark):
     model = word_model.fit(table(spark, made_up_texts(1, 400)))
     got = word_model.score_texts(table(spark, made_up_texts(2, 60)), model).collect()
