@@ -8,6 +8,7 @@ import json
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from orderlake.operators.dedup import new_rows
 from orderlake.plans import ingest as ingest_jobs
 from orderlake.schemas import CUSTOMER_EVENT, ENVELOPE, ORDER_EVENT, PRODUCT_EVENT
 from orderlake.sources.topics import read_topic_dumps, write_envelope_files
@@ -149,3 +150,10 @@ def test_small_load_does_not_shuffle_all_fact_keys(spark):
     scan = next(k for k, line in enumerate(lines) if "FileScan" in line)
     above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Join" in line)
     assert "BroadcastHashJoin" in above and "LeftSemi" in above
+
+
+def test_absent_tables_cost_no_join(spark):
+    place = ["topic", "partition", "offset"]
+    arrived = spark.createDataFrame([("a", 0, 1)], "topic string, partition int, offset long")
+    fresh = new_rows(arrived, Warehouse(spark).table("pending_orders"), place)
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString() and fresh.count() == 1
