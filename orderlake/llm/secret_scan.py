@@ -25,7 +25,7 @@ KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_WORDS = (b"passw", b"secret", b"token", b"api")
+_WORDS = ("passw", "secret", "token", "api")
 
 # What a view shows: characters of a candidate, those before and those after. Views of longer ones are STEP apart.
 BEFORE, WITHIN, AFTER, STEP = 24, 40, 12, 20
@@ -57,7 +57,8 @@ _COMMON = ("the and with without any plain just longer ordinary words again here
 def base_findings(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the plain patterns' matches, in order; places are characters."""
     found = []
-    if any(w in (low := text.lower().encode()) for w in _WORDS) or not low.isascii() and _ASSIGN.search(text):
+    low = text.lower()
+    if any(w in low for w in _WORDS):
         found += [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
@@ -67,12 +68,13 @@ def base_findings(text: str) -> list[tuple[int, int, str]]:
 
 def _candidates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Byte ranges of all runs of ``SHORTEST`` or more letters, digits and ``+/_=-`` within one text."""
-    part = np.concatenate([[False], _PART[data], [False]])
-    edge = part[1:] != part[:-1]
-    inner = offsets[1:-1]
-    inside = part[inner] & part[inner + 1]  # a run from one text into the next is two runs
-    starts = np.union1d(np.flatnonzero(edge & part[1:]), inner[inside])
-    ends = np.union1d(np.flatnonzero(edge & part[:-1]), inner[inside])
+    part = _PART[data]
+    begins, closes = part.copy(), part.copy()
+    begins[1:] &= ~part[:-1]
+    closes[:-1] &= ~part[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]  # a run from one text into the next is two runs
+    begins[edges], closes[edges - 1] = part[edges], part[edges - 1]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
     long = ends - starts >= SHORTEST
     return starts[long], ends[long]
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import decontaminate, jaccard, packing, secret_scan, substrings, tokens, toxicity
+from orderlake.llm.arrays import Words, text_bytes
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -249,6 +252,25 @@ def test_unannounced_secrets_are_found_where_no_text_announces_one(spark):
     assert not any(s[1] == start for s in found[101])
 
 
+def test_runs_are_found_within_each_text_and_about_as_fast_as_words():
+    # Made-up codes, some at the edges of texts.
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("aB3=. é", [9, 9, 9, 1, 0.5, 0.5, 0.5], k=rng.choice([0, 1, 16, 17, 60]))) for _ in range(3000)]
+    data, offsets = text_bytes(pa.array(texts))
+    want = [(at + m.start(), at + m.end()) for at, text in zip(offsets.tolist(), texts) for m in re.finditer(rb"[A-Za-z0-9+/_=-]{16,}", text.encode())]
+    assert list(zip(*(x.tolist() for x in secret_scan._candidates(data, offsets)))) == want
+
+    column = pa.array([" ".join("".join(rng.choices("aeiou", k=5)) for _ in range(500))] * 1000)
+
+    def seconds(work):
+        begun = time.process_time()
+        work()
+        return time.process_time() - begun
+
+    runs = min(seconds(lambda: secret_scan._candidates(*text_bytes(column))) for _ in range(3))
+    assert runs < 4 * min(seconds(lambda: Words.of(column)) for _ in range(3))
+
+
 def test_secrets_are_learnt_from_every_candidate_of_every_text(spark, monkeypatch):
     # Made-up codes: ten candidates in each of 5,000 texts, the last one announced.
     rng = random.Random(10)
