@@ -11,12 +11,30 @@ from pyspark.sql import functions as F
 from orderlake.llm import decontaminate, jaccard, packing, secret_scan, tokens, toxicity
 from orderlake.llm.storage import Scratch
 
+# Rows of 64 marks each that tell which documents may be dropped.
+MARKS = 1 << 17
+
 
 def _apart(docs: DataFrame) -> DataFrame:
     """Id and text, and all other columns in one, so that none clashes with a column that an operator adds."""
     return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name != "text"]).alias("others"))
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose doc_id isn't in ``dropped``; the texts of most stay where they are.
+
+    Every task gets a table of marks, ``64 * MARKS`` bits at most, in which the hash of each dropped id is set. A document
+    without a mark stays. Only the others, dropped or not, are sent to be joined with the ids.
+    """
+    ids = Scratch(docs.sparkSession, "dropped").write(dropped.select(F.col("doc_id").cast("long")).distinct(), "ids")
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * MARKS))
+    row, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = F.broadcast(ids.groupBy(row.alias("marks_row")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks_bits")))
+    marked = (row == marks["marks_row"]) & (F.getbit(marks["marks_bits"], bit) == 1)
+    return docs.join(marks, marked, "left_anti").union(
+        docs.join(marks, marked, "left_semi").join(ids, "doc_id", "left_anti").select(*docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score under 0.5; those without text score as empty ones do."""
     columns = [F.col(name if name == "text" else f"others.{name}") for name in docs.columns]
@@ -27,13 +45,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the smallest doc_id."""
     groups = jaccard.similar_texts(docs, words=5, min_percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage, altered ones included."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderlake.llm.storage import with_small_batches
 
 Q = 8
 _BITS = 20
+_STRETCH = 1 << 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES = "doc_id long, item_id long, start long, end long, edits int"
 
@@ -91,17 +92,23 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as numbers."""
+    """The eight bytes from each place on, as numbers; they take no memory of their own."""
     if len(data) < Q:
         return np.zeros(0, np.uint64)
     data = np.ascontiguousarray(data)
-    return np.ndarray((len(data) - Q + 1,), np.uint64, data.data, strides=(1,)).copy()
+    return np.ndarray((len(data) - Q + 1,), np.uint64, data.data, strides=(1,))
 
 
 def _short(grams: np.ndarray) -> np.ndarray:
     return (grams * _MIX) >> np.uint64(64 - _BITS)
 
 
+def _known(passages: Passages, grams: np.ndarray) -> np.ndarray:
+    """Places of the q-grams that the benchmark may have, looked up in stretches: as a whole they would take many times the texts' memory."""
+    return np.concatenate([np.zeros(0, np.int64)] + [at + np.flatnonzero(passages.seen[_short(grams[at:at + _STRETCH])])
+                                                     for at in range(0, len(grams), _STRETCH)])
+
+
 def _search(passages: Passages):
     lower = np.frombuffer(_LOWER, np.uint8)
     span = len(passages.longest)
@@ -113,7 +120,7 @@ def _search(passages: Passages):
             data, offsets = text_bytes(batch.column("text"))
             data = lower[data]
             grams = _grams(data)
-            hits = np.flatnonzero(passages.seen[_short(grams)]) if span else np.zeros(0, np.int64)
+            hits = _known(passages, grams) if span else np.zeros(0, np.int64)
             if len(hits) >= least:
                 # Places in a stretch as long as a passage that shares enough q-grams with the whole benchmark.
                 reach = span + int(passages.edits.max())
@@ -142,23 +149,35 @@ def _search(passages: Passages):
     return search
 
 
+def _bands(passages: Passages, grams: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Bands of diagonals that share enough q-grams with a passage: the passage, and in the lower 32 bits the half that begins the band.
+
+    A q-gram lies in many passages, so hits are taken in stretches; these overlap by as much as a band is long.
+    """
+    longest, out = len(passages.longest), [np.zeros(0, np.int64)]
+    overlap = longest + 2 * int(passages.edits.max(initial=0)) + 2
+    for at in range(0, len(grams), _STRETCH):
+        some = hits[slice(*np.searchsorted(hits, [at, at + _STRETCH + overlap]))]
+        begin, end = (np.searchsorted(passages.grams, grams[some], side=s) for s in ("left", "right"))
+        often = end - begin
+        entry = np.repeat(begin - np.cumsum(often) + often, often) + np.arange(often.sum())
+        passage = passages.owner[entry]
+        # Before the first byte there may be as many diagonals as a passage is long.
+        diagonal = np.repeat(some, often) - passages.place[entry] + longest
+        # Bands of 2 * (e + 1) diagonals, each starting in the middle of the one before: a match fits one of them.
+        keys = (passage << 32) + diagonal // (passages.edits[passage] + 1)
+        halves, counts = np.unique(keys, return_counts=True)
+        both = np.zeros(len(halves), np.int64)
+        both[:-1] = np.where(np.diff(halves) == 1, counts[1:], 0)
+        out.append(halves[counts + both >= passages.needed[halves >> 32]])
+    return np.unique(np.concatenate(out))
+
+
 def _matches(passages: Passages, data: np.ndarray, offsets: np.ndarray, grams: np.ndarray,
              hits: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, passage, start, end, edits) of each passage's best match in a text."""
-    begin, end = (np.searchsorted(passages.grams, grams[hits], side=s) for s in ("left", "right"))
-    often = end - begin
-    entry = np.repeat(begin - np.cumsum(often) + often, often) + np.arange(often.sum())
-    passage = passages.owner[entry]
-    # Before the first byte there may be as many diagonals as a passage is long.
-    diagonal = np.repeat(hits, often) - passages.place[entry] + len(passages.longest)
-    # Bands of 2 * (e + 1) diagonals, each starting in the middle of the one before: a match fits one of them.
-    keys = (passage << 32) + diagonal // (passages.edits[passage] + 1)
-    halves, counts = np.unique(keys, return_counts=True)
-    both = np.zeros(len(halves), np.int64)
-    both[:-1] = np.where(np.diff(halves) == 1, counts[1:], 0)
-    enough = counts + both >= passages.needed[halves >> 32]
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for key in halves[enough]:
+    for key in _bands(passages, grams, hits):
         p = int(key >> 32)
         e, passage_text = int(passages.edits[p]), passages.texts[p]
         start = int(key & 0xFFFFFFFF) * (e + 1) - len(passages.longest)

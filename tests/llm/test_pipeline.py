@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from orderlake.session import session_conf
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, score string, secrets int, component_id int"
 
@@ -68,3 +69,23 @@ def test_empty_tables_stay_empty(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_texts_of_kept_documents_stay_where_they_are(spark, folder, tmp_path):
+    # In falling order: a shuffle of the texts by doc_id would change it.
+    rows = [(k, f"{BENCHMARK if k % 10 == 0 else 'Nothing of note'} {k}") for k in range(200, 0, -1)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = [r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()]
+    assert kept == [k for k, _ in rows if k % 10]
+
+
+@pytest.mark.parametrize("marks", [1, 1 << 17])
+def test_only_dropped_ids_go_however_many_share_a_mark(spark, monkeypatch, marks):
+    monkeypatch.setattr(corpus_pipeline, "MARKS", marks)
+    docs = spark.createDataFrame([(str(k), k) for k in [*range(500), 7, 8, None, None]], "text string, doc_id int")
+    dropped = spark.createDataFrame([(k,) for k in [*range(0, 500, 7), 7, None]], "doc_id long")
+    kept = corpus_pipeline._without(docs, dropped)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([str(k) for k in [*range(500), 8] if k % 7] + ["None"] * 2)

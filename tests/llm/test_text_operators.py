@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -252,6 +253,23 @@ def test_unannounced_secrets_are_found_where_no_text_announces_one(spark):
     assert not any(s[1] == start for s in found[101])
 
 
+def test_passage_search_takes_memory_for_hits_not_for_every_passage_hit():
+    # Made-up texts of the benchmark's own words, so that most places hit some passage.
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(60)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    items = [prose(60) for _ in range(20)]
+    texts = [prose(200) for _ in range(400)] + [f"{prose(20)} {items[3]} {prose(20)}"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    search = decontaminate._search(decontaminate.Passages(range(20), items, 200, 80, 0.08))
+    tracemalloc.start()
+    found = [(r["doc_id"], r["item_id"], r["edits"]) for x in search(iter([batch])) for r in x.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (400, 3, 0) in found
+    assert peak < 500 * sum(map(len, texts))
+
+
 def test_runs_are_found_within_each_text_and_about_as_fast_as_words():
     # Made-up codes, some at the edges of texts.
     rng = random.Random(12)
